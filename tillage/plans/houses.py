@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillage.functions import text
 from tillage.functions.parse import to_number
 from tillage.functions.split import holdout_flag
-from tillage.operators import cleaning, profile
+from tillage.operators import cleaning, distributions, profile
 from tillage.sources.tables import read_table
 
 NUMERIC = ["price", "sqm", "years", "bedrooms", "bathrooms"]
@@ -152,3 +152,39 @@ def target_correlation_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Features ranked by the strength of their correlation with price."""
     return profile.target_correlation_rank(houses(spark, folder), "price",
                                            ["sqm", "years", "bedrooms", "bathrooms", "en_suite"])
+
+
+# ---------------------------------------------------------------- distributions
+
+def _prices(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+    return houses(spark, folder).select(*keep, to_number(F.col("price")).alias("x")) \
+        .where(F.col("x").isNotNull())
+
+
+def histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width histogram of house prices with counts and densities."""
+    return distributions.histogram(_prices(spark, folder), "x")
+
+
+def kde(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian kernel density of house prices on a 100-point grid."""
+    return distributions.kde(_prices(spark, folder), "x")
+
+
+def kde_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Kernel density of house prices per property type, each with its own
+    bandwidth and grid."""
+    values = _prices(spark, folder, "property_type").where(F.col("property_type").isNotNull())
+    return distributions.kde(values, "x", ["property_type"])
+
+
+def kde_prebinned(spark: SparkSession, folder: str) -> DataFrame:
+    """Kernel density of house prices on the exact grid from linearly binned
+    values (bounded small error, work independent of the row count)."""
+    return distributions.kde_prebinned(_prices(spark, folder), "x")
+
+
+def pair_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """10 by 10 bin counts of each pair of numeric columns, 1-D on the diagonal."""
+    nums = houses(spark, folder).select(*[to_number(F.col(c)).alias(c) for c in NUMERIC])
+    return distributions.pair_grid(nums, NUMERIC, 10)
