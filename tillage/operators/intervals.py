@@ -1,23 +1,32 @@
 """Group means with 95% intervals: analytic and bootstrap.
 
-The bootstrap is a Poisson bootstrap on compressed data.  Values are first
-counted per (group, value); in replicate b, a value seen c times is drawn
-Poisson(c) times (the sum of c independent Poisson(1) row weights).  Draws are
-derived from a hash of (group, value, replicate, seed), so the same input gives
-the same bounds on any partitioning.  Work is (distinct values per group) x
-replicates, generated and partially summed inside one stage; the shuffle
-carries one row per (group, replicate) per task.
+The bootstrap is a Poisson bootstrap: in replicate b every row is drawn a
+Poisson(1) number of times, independently, and the replicate mean is the
+weighted mean.  Draws come from a hash of (row content, copy number, replicate,
+seed), so the same input gives the same bounds on any partitioning.
+
+Rows are first counted per (group, value).  A value seen c times is expanded
+back into c weighted copies when c is small; when c is large its total draw,
+Poisson(c), is taken from the normal approximation in one step, so heavily
+repeated values cost one row.  The replicate expansion and the weighted sums
+run inside one code-generated stage with partial aggregation: the shuffle
+carries one row per (group, replicate) per task, and a hot group is spread
+over all tasks rather than sent to one.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Z95 = 1.96
-# Poisson counts up to this mean are drawn exactly by inverting the
-# distribution function; above it the normal approximation is used.
-EXACT_POISSON_MEAN = 50.0
+# Values repeated more often than this are drawn with the normal
+# approximation to Poisson(c) instead of c separate Poisson(1) draws.
+EXPAND_UP_TO = 30
+# Distribution function of Poisson(1) at 0, 1, 2, ...
+POISSON1_CDF = [math.exp(-1.0) * sum(1.0 / math.factorial(j) for j in range(k + 1)) for k in range(12)]
 
 
 def mean_ci(df: DataFrame, groups: list[str], value: str) -> DataFrame:
@@ -30,27 +39,17 @@ def mean_ci(df: DataFrame, groups: list[str], value: str) -> DataFrame:
                       F.when(F.col("n") > 1, F.col("mean") + half).alias("upper"))
 
 
-def _uniform(*cols: Column) -> Column:
-    """A uniform number in (0, 1) from a 64-bit hash of the columns."""
-    h = F.xxhash64(*cols)
+def _uniform(h: Column) -> Column:
+    """A uniform number in (0, 1) from a 64-bit hash."""
     return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(2 ** 53))
 
 
-def _poisson(lam: Column, u: Column, u2: Column) -> Column:
-    """A Poisson(lam) draw from uniforms u, u2: inverse distribution function
-    for small means, rounded normal approximation for large ones."""
-    kmax = (lam + 10 * F.sqrt(lam) + 10).cast("int")
-    exact = F.aggregate(
-        F.sequence(F.lit(0), kmax),
-        F.struct(F.lit(-1).alias("res"), F.exp(-lam).alias("p"), F.exp(-lam).alias("cdf")),
-        lambda s, k: F.when(s["res"] >= 0, s).when(
-            u <= s["cdf"], F.struct(k.alias("res"), s["p"].alias("p"), s["cdf"].alias("cdf"))
-        ).otherwise(F.struct(F.lit(-1).alias("res"), (s["p"] * lam / (k + 1)).alias("p"),
-                             (s["cdf"] + s["p"] * lam / (k + 1)).alias("cdf"))),
-        lambda s: F.when(s["res"] < 0, kmax).otherwise(s["res"]))
-    z = F.sqrt(-2 * F.log(u)) * F.cos(2 * F.pi() * u2)
-    approx = F.greatest(F.round(lam + F.sqrt(lam) * z), F.lit(0)).cast("int")
-    return F.when(lam <= EXACT_POISSON_MEAN, exact).otherwise(approx)
+def _poisson1(u: Column) -> Column:
+    """A Poisson(1) draw by inverting its distribution function."""
+    expr = F.lit(len(POISSON1_CDF))
+    for k in reversed(range(len(POISSON1_CDF))):
+        expr = F.when(u <= F.lit(POISSON1_CDF[k]), F.lit(k)).otherwise(expr)
+    return expr
 
 
 def mean_ci_bootstrap(df: DataFrame, groups: list[str], value: str, replicates: int = 1000,
@@ -60,12 +59,21 @@ def mean_ci_bootstrap(df: DataFrame, groups: list[str], value: str, replicates:
     NULL bounds."""
     base = mean_ci(df, groups, value).select(*groups, "n", "mean")
     freq = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c"))
-    rep = freq.select(*groups, value, "c",
-                      F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
-    keys = [F.col(g).cast("string") for g in groups] + [F.col(value).cast("string"), F.col("b")]
-    u1 = _uniform(F.lit(seed), *keys)
-    u2 = _uniform(F.lit(seed + 1), *keys)
-    drawn = rep.select(*groups, "b", value, _poisson(F.col("c").cast("double"), u1, u2).alias("k"))
+    few = freq.where(F.col("c") <= EXPAND_UP_TO).select(
+        *groups, value, F.explode(F.sequence(F.lit(1), F.col("c").cast("int"))).alias("copy"),
+        F.lit(1).alias("c"))
+    many = freq.where(F.col("c") > EXPAND_UP_TO).select(*groups, value, F.lit(0).alias("copy"), "c")
+    units = few.unionByName(many)
+    row_seed = F.xxhash64(F.lit(seed), *[F.col(g) for g in groups], F.col(value), F.col("copy"))
+    rep = units.select(*groups, value, "c", row_seed.alias("h"),
+                       F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
+    u1 = _uniform(F.xxhash64(F.col("h"), F.col("b")))
+    u2 = _uniform(F.xxhash64(F.col("h"), F.col("b"), F.lit(1)))
+    lam = F.col("c").cast("double")
+    z = F.sqrt(-2 * F.log(u1)) * F.cos(2 * F.pi() * u2)
+    k = F.when(F.col("c") == 1, _poisson1(u1)).otherwise(
+        F.greatest(F.round(lam + F.sqrt(lam) * z), F.lit(0.0)).cast("int"))
+    drawn = rep.select(*groups, "b", value, k.alias("k"))
     means = drawn.groupBy(*groups, "b").agg(
         F.try_divide(F.sum(F.col("k") * F.col(value)), F.sum("k")).alias("m"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillage.functions import text
 from tillage.functions.parse import to_number
 from tillage.functions.split import holdout_flag
-from tillage.operators import cleaning, distributions, profile
+from tillage.operators import cleaning, distributions, features, profile, similarity
+from tillage.session import fresh_path
+from tillage.sources.csv import read_csv_text, write_csv
 from tillage.sources.tables import read_table
 
 NUMERIC = ["price", "sqm", "years", "bedrooms", "bathrooms"]
@@ -188,3 +190,83 @@ def pair_grid(spark: SparkSession, folder: str) -> DataFrame:
     """10 by 10 bin counts of each pair of numeric columns, 1-D on the diagonal."""
     nums = houses(spark, folder).select(*[to_number(F.col(c)).alias(c) for c in NUMERIC])
     return distributions.pair_grid(nums, NUMERIC, 10)
+
+
+# ---------------------------------------------------------------- features
+
+def _numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return houses(spark, folder).select("_c0", *[to_number(F.col(c)).alias(c) for c in NUMERIC])
+
+
+def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One feature array per row with all five numeric columns present."""
+    return features.assemble_features(_numeric(spark, folder), NUMERIC, ["_c0"])
+
+
+def scale_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features divided by their sample standard deviation, not centred."""
+    assembled = features.assemble_features(_numeric(spark, folder), NUMERIC, ["_c0"], as_array=False)
+    scaled, _ = features.scale_features(assembled, "features", ["_c0"])
+    return scaled
+
+
+def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Property type frequency-indexed, then one-hot encoded without its last level."""
+    df = houses(spark, folder).select("_c0", "property_type")
+    model = features.fit_indexers(df, ["property_type"])
+    size = len(features.levels(model)["property_type"])
+    out = features.apply_indexers(model, df)
+    return out.select("_c0", "property_type_indexed",
+                      features.one_hot(F.col("property_type_indexed"), size).alias("property_type_encoded"))
+
+
+def encoder_save(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Fit and store frequency indexers for the categorical columns; return
+    the levels read back from the store."""
+    path = path or fresh_path(spark, "house-indexers")
+    model = features.fit_indexers(houses(spark, folder), CATEGORICAL)
+    features.save_indexers(model, path)
+    return features.stored_levels(spark, path)
+
+
+def houses_clean_encode(spark: SparkSession, folder: str, model_path: str | None = None,
+                        output_path: str | None = None) -> DataFrame:
+    """Numeric text to doubles and categorical columns to frequency indexes
+    fitted on the whole table; the indexers are stored at ``model_path`` and
+    the result written as a header-less CSV folder at ``output_path`` (both
+    must not exist).  Returns the prepared table."""
+    model_path = model_path or fresh_path(spark, "house-indexers")
+    output_path = output_path or fresh_path(spark, "houses-prepared")
+    cleaned = cleaning.cast_columns(houses(spark, folder), NUMERIC)
+    model = features.fit_indexers(cleaned, CATEGORICAL)
+    features.save_indexers(model, model_path)
+    prepared = features.apply_indexers(model, cleaned)
+    write_csv(prepared, output_path, header=False)
+    return prepared
+
+
+def houses_encode_with_stored(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Fit indexers for property type and town on even row numbers, store
+    them, load them back and encode the odd rows without refitting."""
+    model_path = model_path or fresh_path(spark, "house-indexers")
+    df = houses(spark, folder).select("_c0", "property_type", "town")
+    fitted = features.fit_indexers(df.where(F.col("_c0") % 2 == 0), ["property_type", "town"])
+    features.save_indexers(fitted, model_path)
+    loaded = features.load_indexers(model_path)
+    return features.apply_indexers(loaded, df.where(F.col("_c0") % 2 != 0)).select(
+        "_c0", "property_type", "town", "property_type_indexed", "town_indexed")
+
+
+# ---------------------------------------------------------------- CSV
+
+def csv_sink(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write every column of house sales, in table order, to a new header-less
+    CSV folder (failing if it exists) and return the folder read back as text."""
+    path = path or fresh_path(spark, "houses-csv")
+    write_csv(houses(spark, folder), path, header=False)
+    return read_csv_text(spark, path, header=False)
+
+
+def similar_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely misspellings among town names (similarity in [0.85, 1))."""
+    return similarity.similar_values(houses(spark, folder), "town", 0.85)
