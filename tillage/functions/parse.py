@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 # A decimal number in plain or exponent notation, optional sign.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# English three-letter month abbreviations, January first.
-MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN",
-                       "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
-
 # Two-digit years below this pivot are 20yy, the rest 19yy.
 TWO_DIGIT_YEAR_PIVOT = 69
 
@@ -26,9 +22,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around numbers (ASCII white space characters).
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip(c) -> Column:
-    """Remove leading and trailing white space (any Unicode white space)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def to_number(c) -> Column:
@@ -58,40 +58,39 @@ def dmy_date_strict(c) -> Column:
                   F.raise_error(F.concat(F.lit("not a d/m/yyyy date: "), c))).otherwise(d)
 
 
-_DMY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+_DMY_HM = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 
 def dmy_timestamp(c) -> Column:
     """``dd/mm/yyyy HH:MM`` text (day, month and hour may lack a leading zero)
     to a timestamp without zone; NULL when it does not parse.
 
-    The text is rewritten to ISO form and cast, so no session time zone is
-    involved and impossible dates or times give NULL."""
+    The date part goes through Spark's date parser (impossible dates give
+    NULL); hours and minutes are added as an interval, so no session time zone
+    is involved."""
     c = _col(c)
+    day = F.try_to_date(F.substring_index(c, " ", 1), "d/M/yyyy")
+    clock = F.substring_index(c, " ", -1)
+    hour = F.substring_index(clock, ":", 1).cast("int")
+    minute = F.substring_index(clock, ":", -1).cast("int")
+    ok = c.rlike(_DMY_HM) & (hour < 24) & (minute < 60)
+    return F.when(ok, day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute))
 
-    def part(i, width):
-        return F.lpad(F.regexp_extract(c, _DMY_HM, i), width, "0")
 
-    iso = F.concat(part(3, 4), F.lit("-"), part(2, 2), F.lit("-"), part(1, 2),
-                   F.lit(" "), part(4, 2), F.lit(":"), part(5, 2), F.lit(":00"))
-    return F.when(c.rlike(_DMY_HM), iso.try_cast("timestamp_ntz"))
-
-
-_DAY_MON_YY = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
+_DAY_MON_YY = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"
 
 
 def day_mon_yy(c) -> Column:
     """``dd-MON-yy`` text (month name in any case) to a date.  Years 00-68 are
-    20yy and 69-99 are 19yy.  NULL or unparseable text gives NULL."""
+    20yy and 69-99 are 19yy.  NULL or unparseable text gives NULL.
+
+    The two-digit year is widened by the pivot rule first, then Spark's date
+    parser reads ``d-MMM-yyyy`` (English month abbreviations)."""
     c = _col(c)
-    ok = c.rlike(_DAY_MON_YY)
-    yy = F.regexp_extract(c, _DAY_MON_YY, 3).try_cast("int")
+    yy = F.substring(c, -2, 2).cast("int")
     year = F.when(yy < TWO_DIGIT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                             F.upper(F.regexp_extract(c, _DAY_MON_YY, 2)))
-    day = F.regexp_extract(c, _DAY_MON_YY, 1).try_cast("int")
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok & (month > 0), iso.try_cast("date"))
+    text = F.concat(F.initcap(F.lower(F.substring_index(c, "-", 2))), F.lit("-"), year.cast("string"))
+    return F.when(c.rlike(_DAY_MON_YY), F.try_to_date(text, "d-MMM-yyyy"))
 
 
 def weekday(c) -> Column:

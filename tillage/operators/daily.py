@@ -8,7 +8,7 @@ than the raw rows, whatever the skew of the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,7 +56,9 @@ def net_flow(df: DataFrame, entry_day: Column, exit_day: Column) -> DataFrame:
 def drop_last_day(df: DataFrame, day: str = "day") -> DataFrame:
     """Drop the row with the greatest ``day``, whatever its values.
 
-    The maximum is a scalar subquery, evaluated once and inlined into the
-    filter: no join and no single-partition window over the table."""
-    last = df.select(F.max(day)).scalar()
-    return df.where(F.col(day) < last)
+    Meant for daily tables (at most one row per calendar day): the maximum is
+    taken by a window over the already aggregated table, so the raw input is
+    not scanned a second time.  The window has no partition key, which is fine
+    because the table is bounded by the calendar, not by the data volume."""
+    last = F.max(day).over(Window.partitionBy())
+    return df.withColumn("__last", last).where(F.col(day) < F.col("__last")).drop("__last")

@@ -59,20 +59,23 @@ def schema_info(df: DataFrame) -> DataFrame:
 def describe_basic(df: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of every column as
     stored.  Mean and stddev are over the values that read as numbers; min and
-    max of text columns are in code-point order, numeric extremes otherwise."""
+    max of text columns are in code-point order, numeric extremes otherwise.
+    Values are parsed once in a projection, then one aggregation covers all
+    columns."""
+    fields = df.schema.fields
+    nums = [(to_number(F.col(f"`{f.name}`")) if isinstance(f.dataType, T.StringType)
+             else F.col(f"`{f.name}`").cast("double")).alias(f"x{i}") for i, f in enumerate(fields)]
+    raw = [F.col(f"`{f.name}`").alias(f"v{i}") for i, f in enumerate(fields)]
     aggs = []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        is_text = isinstance(f.dataType, T.StringType)
-        num = to_number(c) if is_text else c.cast("double")
-        aggs += [F.count(c).alias(f"c{i}"), F.avg(num).alias(f"m{i}"),
-                 F.stddev_samp(num).alias(f"s{i}"),
-                 F.min(c).cast("string").alias(f"lo{i}"), F.max(c).cast("string").alias(f"hi{i}")]
-    got = df.agg(*aggs)
+    for i, _ in enumerate(fields):
+        aggs += [F.count(f"v{i}").alias(f"c{i}"), F.avg(f"x{i}").alias(f"m{i}"),
+                 F.stddev_samp(f"x{i}").alias(f"s{i}"),
+                 F.min(f"v{i}").cast("string").alias(f"lo{i}"), F.max(f"v{i}").cast("string").alias(f"hi{i}")]
+    got = df.select(*raw, *nums).agg(*aggs)
     rows = [F.struct(F.lit(f.name).alias("column"), F.col(f"c{i}").alias("count"),
                      F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
                      F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-            for i, f in enumerate(df.schema.fields)]
+            for i, f in enumerate(fields)]
     return got.select(F.inline(F.array(*rows)))
 
 
@@ -167,43 +170,45 @@ def tail_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return df.orderBy(F.desc(key)).limit(n).orderBy(F.asc(key))
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Pearson correlation over rows where both are present; NULL (never an
-    error) with fewer than two rows or a constant side."""
-    both = x.isNotNull() & y.isNotNull()
-    xx, yy = F.when(both, x), F.when(both, y)
-    sxx = F.regr_sxx(yy, xx)
-    syy = F.regr_syy(yy, xx)
-    sxy = F.regr_sxy(yy, xx)
-    ok = (F.regr_count(yy, xx) >= 2) & (sxx > 0) & (syy > 0)
-    return F.when(ok, sxy / F.sqrt(sxx * syy))
+def pairwise_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Pearson correlation of each (``a``, ``b``) pair of double columns over
+    the rows where both are present: ``col_a``, ``col_b``, ``corr``.
+
+    Each row is unpivoted into one (pair, x, y) record per pair and one
+    grouped aggregation computes the co-moments, so the work is a single
+    code-generated pass however many pairs there are.  ``corr`` is NULL, never
+    an error, with fewer than two rows or a constant side; it is exactly 1 on
+    the diagonal where defined."""
+    cells = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                      F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+             for a, b in pairs]
+    long = df.select(F.inline(F.array(*cells))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    mom = long.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(ok, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0))
+                  .otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    wanted = df.sparkSession.createDataFrame(list(pairs), "col_a string, col_b string")
+    return wanted.join(mom.select("col_a", "col_b", corr.alias("corr")), ["col_a", "col_b"], "left")
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric-text columns,
-    diagonal included, from one aggregation over the rows."""
+    diagonal included; each unordered pair is computed once and mirrored."""
     vals = df.select(*[to_number(F.col(c)).alias(c) for c in columns])
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            aggs.append(pearson(F.col(a), F.col(b)).alias(f"r_{i}_{j}"))
-    got = vals.agg(*aggs)
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            name = f"r_{min(i, j)}_{max(i, j)}"
-            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  F.col(name).alias("corr")))
-    return got.select(F.inline(F.array(*pairs)))
+    upper = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    half = pairwise_correlations(vals, upper)
+    mirror = half.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    return half.unionByName(mirror)
 
 
 def target_correlation_rank(df: DataFrame, target: str, features: list[str]) -> DataFrame:
     """Features ranked by absolute correlation with ``target`` (largest
     first, ties and NULLs by name)."""
     vals = df.select(*[to_number(F.col(c)).alias(c) for c in [target] + features])
-    got = vals.agg(*[pearson(F.col(f), F.col(target)).alias(f"r{i}") for i, f in enumerate(features)])
-    long = got.select(F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"r{i}").alias("corr"))
-                                         for i, f in enumerate(features)])))
+    corr = pairwise_correlations(vals, [(f, target) for f in features]).select(
+        F.col("col_a").alias("feature"), "corr")
     w = Window.orderBy(F.col("corr").isNull(), F.desc(F.abs("corr")), F.asc("feature"))
-    return long.select("feature", "corr", F.row_number().over(w).alias("rank"))
+    return corr.select("feature", "corr", F.row_number().over(w).alias("rank"))

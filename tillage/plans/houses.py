@@ -205,7 +205,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features divided by their sample standard deviation, not centred."""
-    assembled = features.assemble_features(_numeric(spark, folder), NUMERIC, ["_c0"], as_array=False)
+    assembled = features.assemble_features(_numeric(spark, folder), NUMERIC, ["_c0"])
     scaled, _ = features.scale_features(assembled, "features", ["_c0"])
     return scaled
 
