@@ -171,24 +171,30 @@ def pair_grid(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
         aggs += [F.min(F.when(both, F.col(a))).alias(f"p_alo_{p}"), F.max(F.when(both, F.col(a))).alias(f"p_ahi_{p}"),
                  F.min(F.when(both, F.col(b))).alias(f"p_blo_{p}"), F.max(F.when(both, F.col(b))).alias(f"p_bhi_{p}")]
     ext = df.agg(*aggs).first()
-    cells = []
+    # cells are keyed by a small integer per (a, b) pair; names are attached
+    # to the aggregated result only
+    names, cells = [], []
     for i, c in enumerate(columns):
         lo, hi = ext[f"d_lo_{i}"], ext[f"d_hi_{i}"]
         if lo is None:
             continue
+        names.append((len(names), c, c))
         cells.append(F.when(F.col(c).isNotNull(), F.struct(
-            F.lit(c).alias("col_a"), F.lit(c).alias("col_b"),
-            _bin(F.col(c), float(lo), float(hi), bins).alias("x_bin"), F.lit(None).cast("int").alias("y_bin"))))
+            F.lit(len(names) - 1).alias("pair"), _bin(F.col(c), float(lo), float(hi), bins).alias("x_bin"),
+            F.lit(None).cast("int").alias("y_bin"))))
     for p, (a, b) in enumerate(pairs):
         if ext[f"p_alo_{p}"] is None:
             continue
+        names.append((len(names), a, b))
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         cells.append(F.when(both, F.struct(
-            F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+            F.lit(len(names) - 1).alias("pair"),
             _bin(F.col(a), float(ext[f"p_alo_{p}"]), float(ext[f"p_ahi_{p}"]), bins).alias("x_bin"),
             _bin(F.col(b), float(ext[f"p_blo_{p}"]), float(ext[f"p_bhi_{p}"]), bins).alias("y_bin"))))
+    spark = df.sparkSession
     if not cells:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, x_bin int, y_bin int, n bigint")
-    exploded = df.select(F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull())
-    return exploded.groupBy("cell.col_a", "cell.col_b", "cell.x_bin", "cell.y_bin") \
-        .agg(F.count(F.lit(1)).alias("n"))
+        return spark.createDataFrame([], "col_a string, col_b string, x_bin int, y_bin int, n bigint")
+    counts = df.select(F.inline(F.array(*cells))).where(F.col("pair").isNotNull()) \
+        .groupBy("pair", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n"))
+    labels = spark.createDataFrame(names, "pair int, col_a string, col_b string")
+    return counts.join(F.broadcast(labels), "pair").select("col_a", "col_b", "x_bin", "y_bin", "n")
