@@ -23,6 +23,8 @@ CASES = {
     "null_counts": (airport.null_counts, airport_sql.FLIGHT_NULL_COUNTS_SQL),
     "flights_ingest": (airport.flights_ingest, airport_sql.FLOWN_FLIGHTS_PARSED_SQL),
     "parking_bookings_ingest": (airport.parking_bookings_ingest, airport_sql.PARKING_BOOKINGS_SQL),
+    "flights_missing_values": (airport.flights_missing_report, airport_sql.FLIGHT_NULLS_BEFORE_AFTER_DROP_SQL),
+    "parking_null_counts": (airport.parking_null_counts, airport_sql.BOOKING_NULLS_PER_EXTRACT_SQL),
     "ols_simple": (airport.ols_simple, airport_sql.CARS_ON_FLIGHTS_LINE_SQL),
     "trend_line": (airport.trend_line, airport_sql.DEPARTURES_ON_ARRIVALS_BAND_SQL),
     "replace_values": (houses.replace_values, houses_sql.PROPERTY_TYPES_MERGED_SQL),

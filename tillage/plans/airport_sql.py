@@ -130,3 +130,34 @@ SELECT point, x, a + b * x AS fit,
        a + b * x - 1.96 * sqrt(sigma2) * sqrt(1.0 / n + pow(x - xbar, 2) / sxx) AS lower,
        a + b * x + 1.96 * sqrt(sigma2) * sqrt(1.0 / n + pow(x - xbar, 2) / sxx) AS upper
 FROM g, fit, s"""
+
+_FLIGHT_COLUMNS = ["home_airport_name", "airport_name", "airport_iata_code", "operator_name",
+                   "operator_iata_code", "arriving_or_departing_flag", "scheduled_date",
+                   "scheduled_date_time", "actual_date_time", "pax"]
+
+FLIGHT_NULLS_BEFORE_AFTER_DROP_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count(*) FILTER (WHERE {c} IS NULL) AS before,
+    count(*) FILTER (WHERE {c} IS NULL AND actual_date_time IS NOT NULL) AS after FROM flights"""
+    for c in _FLIGHT_COLUMNS)
+
+_BOOKING_COLUMNS = {"OPERATOR_TYPE": "op_type", "CARPARK_SUMMARY_NAME": "summary", "SOURCE_BOOKING_REF": "ref",
+                    "ENTRY_DATE_TIME": "in", "EXIT_DATE_TIME": "out", "ENTRY_DATE_TIME_1": "in1",
+                    "BOOKING_DATE_TIME": "booking_date", "GROSS_PRICE": "gross_price", "NET_PRICE": "net_price",
+                    "BOOKING_TYPE": "booking_type", "TRUEFALS_CANCELLED": "cancelled"}
+
+
+def _booking_nulls(table: str, source: str, channel: bool) -> str:
+    cols = dict(_BOOKING_COLUMNS, **({"BOOKING_CHANNEL": "booking_channel"} if channel else {}))
+    parts = [f"""SELECT '{source}' AS source, '{new}' AS "column", count(*) FILTER (WHERE {old} IS NULL) AS nulls
+             FROM {table}""" for old, new in cols.items()]
+    if not channel:
+        parts.append(f"""SELECT '{source}', 'booking_channel', count(*) FROM {table}""")
+    return " UNION ALL ".join(parts)
+
+
+BOOKING_NULLS_PER_EXTRACT_SQL = f"""
+WITH per AS ({_booking_nulls('parking_fy13', 'fy13', False)} UNION ALL {_booking_nulls('parking_fy14', 'fy14', False)}
+             UNION ALL {_booking_nulls('parking_fy15', 'fy15', True)})
+SELECT source, "column", CAST(nulls AS BIGINT) AS nulls FROM per
+UNION ALL SELECT 'total', "column", CAST(sum(nulls) AS BIGINT) FROM per GROUP BY "column"
+"""

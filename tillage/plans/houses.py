@@ -180,6 +180,20 @@ def kde_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.kde(values, "x", ["property_type"])
 
 
+def price_kde_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Kernel density of house prices for every level of property type, new
+    build, tenure (estate type) and town, each level with its own bandwidth
+    and grid: ``column``, ``level``, ``point``, ``x``, ``density``.  The four
+    columns are unpivoted so one job (one scan, one shuffle per pass) serves
+    all of them."""
+    cats = ["property_type", "new_build", "estate_type", "town"]
+    df = houses(spark, folder)
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in cats])
+    values = df.select(to_number(F.col("price")).alias("x"), F.inline(cells)) \
+        .where(F.col("x").isNotNull() & F.col("level").isNotNull())
+    return distributions.kde(values, "x", ["column", "level"])
+
+
 def kde_prebinned(spark: SparkSession, folder: str) -> DataFrame:
     """Kernel density of house prices on the exact grid from linearly binned
     values (bounded small error, work independent of the row count)."""
