@@ -2,31 +2,25 @@
 
 The bootstrap is a Poisson bootstrap: in replicate b every row is drawn a
 Poisson(1) number of times, independently, and the replicate mean is the
-weighted mean.  Draws come from a hash of (row content, copy number, replicate,
-seed), so the same input gives the same bounds on any partitioning.
+weighted mean.  Rows are first counted per (group, value) in a distributed,
+partially aggregated step; a value seen c times is then drawn Poisson(c) times
+per replicate (the sum of its rows' draws), so repeated values cost one unit.
 
-Rows are first counted per (group, value).  A value seen c times is expanded
-back into c weighted copies when c is small; when c is large its total draw,
-Poisson(c), is taken from the normal approximation in one step, so heavily
-repeated values cost one row.  The replicate expansion and the weighted sums
-run inside one code-generated stage with partial aggregation: the shuffle
-carries one row per (group, replicate) per task, and a hot group is spread
-over all tasks rather than sent to one.
+Each unit's draws come from a generator seeded with a hash of (seed, group,
+value): the same input gives the same bounds on any partitioning.  Inside each
+task the units' weighted sums are added up per group in NumPy (a map-side
+partial aggregation); Spark then sums the partial results per (group,
+replicate) and takes the percentiles.  A hot group is spread over all tasks.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Z95 = 1.96
-# Values repeated more often than this are drawn with the normal
-# approximation to Poisson(c) instead of c separate Poisson(1) draws.
-EXPAND_UP_TO = 30
-# Distribution function of Poisson(1) at 0, 1, 2, ...
-POISSON1_CDF = [math.exp(-1.0) * sum(1.0 / math.factorial(j) for j in range(k + 1)) for k in range(12)]
 
 
 def mean_ci(df: DataFrame, groups: list[str], value: str) -> DataFrame:
@@ -39,17 +33,29 @@ def mean_ci(df: DataFrame, groups: list[str], value: str) -> DataFrame:
                       F.when(F.col("n") > 1, F.col("mean") + half).alias("upper"))
 
 
-def _uniform(h: Column) -> Column:
-    """A uniform number in (0, 1) from a 64-bit hash."""
-    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(2 ** 53))
-
-
-def _poisson1(u: Column) -> Column:
-    """A Poisson(1) draw by inverting its distribution function."""
-    expr = F.lit(len(POISSON1_CDF))
-    for k in reversed(range(len(POISSON1_CDF))):
-        expr = F.when(u <= F.lit(POISSON1_CDF[k]), F.lit(k)).otherwise(expr)
-    return expr
+def _replicate_sums(groups: list[str], value: str, replicates: int):
+    """Per task: for every group present, the replicate sums of weight*value
+    and of weight, from each unit's Poisson(count) draws."""
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            draws = np.empty((len(pdf), replicates), dtype=np.int64)
+            for i, (h, c) in enumerate(zip(pdf["h"].to_numpy(), pdf["c"].to_numpy())):
+                draws[i] = np.random.default_rng(int(h) & 0xFFFFFFFFFFFFFFFF).poisson(c, replicates)
+            x = pdf[value].to_numpy(dtype=float)
+            codes, uniques = pd.MultiIndex.from_frame(pdf[groups]).factorize()
+            order = np.argsort(codes, kind="stable")
+            starts = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
+            swx = np.add.reduceat(draws[order] * x[order, None], starts, axis=0)
+            sw = np.add.reduceat(draws[order], starts, axis=0)
+            keys = uniques[codes[order][starts]]
+            out = {g: np.repeat(keys.get_level_values(j).to_numpy(), replicates) for j, g in enumerate(groups)}
+            out["b"] = np.tile(np.arange(replicates, dtype=np.int32), len(starts))
+            out["swx"] = swx.reshape(-1)
+            out["sw"] = sw.reshape(-1)
+            yield pd.DataFrame(out)
+    return run
 
 
 def mean_ci_bootstrap(df: DataFrame, groups: list[str], value: str, replicates: int = 1000,
@@ -58,27 +64,17 @@ def mean_ci_bootstrap(df: DataFrame, groups: list[str], value: str, replicates:
     the mean from ``replicates`` Poisson-bootstrap replicates.  n = 1 gives
     NULL bounds."""
     base = mean_ci(df, groups, value).select(*groups, "n", "mean")
-    freq = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("c"))
-    few = freq.where(F.col("c") <= EXPAND_UP_TO).select(
-        *groups, value, F.explode(F.sequence(F.lit(1), F.col("c").cast("int"))).alias("copy"),
-        F.lit(1).alias("c"))
-    many = freq.where(F.col("c") > EXPAND_UP_TO).select(*groups, value, F.lit(0).alias("copy"), "c")
-    units = few.unionByName(many)
-    row_seed = F.xxhash64(F.lit(seed), *[F.col(g) for g in groups], F.col(value), F.col("copy"))
-    rep = units.select(*groups, value, "c", row_seed.alias("h"),
-                       F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
-    u1 = _uniform(F.xxhash64(F.col("h"), F.col("b")))
-    u2 = _uniform(F.xxhash64(F.col("h"), F.col("b"), F.lit(1)))
-    lam = F.col("c").cast("double")
-    z = F.sqrt(-2 * F.log(u1)) * F.cos(2 * F.pi() * u2)
-    k = F.when(F.col("c") == 1, _poisson1(u1)).otherwise(
-        F.greatest(F.round(lam + F.sqrt(lam) * z), F.lit(0.0)).cast("int"))
-    drawn = rep.select(*groups, "b", value, k.alias("k"))
-    means = drawn.groupBy(*groups, "b").agg(
-        F.try_divide(F.sum(F.col("k") * F.col(value)), F.sum("k")).alias("m"))
+    units = df.where(F.col(value).isNotNull()).groupBy(*groups, value) \
+        .agg(F.count(F.lit(1)).alias("c")) \
+        .withColumn("h", F.xxhash64(F.lit(seed), *[F.col(g) for g in groups], F.col(value)))
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in units.schema.fields if f.name in groups]
+                       + ["b int", "swx double", "sw bigint"])
+    partial = units.select(*groups, value, "c", "h").mapInPandas(
+        _replicate_sums(groups, value, replicates), schema)
+    sums = partial.groupBy(*groups, "b").agg(F.sum("swx").alias("swx"), F.sum("sw").alias("sw"))
+    means = sums.where(F.col("sw") > 0).select(*groups, (F.col("swx") / F.col("sw")).alias("m"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    bounds = means.where(F.col("m").isNotNull()).groupBy(*groups).agg(
-        F.percentile("m", F.array(F.lit(lo), F.lit(hi))).alias("q"))
+    bounds = means.groupBy(*groups).agg(F.percentile("m", F.array(F.lit(lo), F.lit(hi))).alias("q"))
     return base.join(bounds, groups, "left").select(
         *groups, "n", "mean",
         F.when(F.col("n") > 1, F.col("q")[0]).alias("lower"),

@@ -32,7 +32,8 @@ def series_moments(series: DataFrame, key: str, time: str, value: str,
     cross-product matrix of ``[1, d_t, d_{t-1}, .., d_{t-p}]`` over t > p,
     d = value - mean).  ``extra_aggs`` adds further per-key aggregates."""
     ordered = Window.partitionBy(key).orderBy(time)
-    whole = Window.partitionBy(key)
+    # same partitioning and order as the lags, whole-series frame: one sort
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     x = F.col(value).cast("double")
     top = max(max_lag, max(ar_orders) if ar_orders else 0)
     lagged = series.select(key, time, x.alias("x"), F.avg(x).over(whole).alias("m"),
