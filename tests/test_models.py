@@ -149,3 +149,38 @@ def test_acf_and_pacf_match_numpy(spark):
         R = np.array([[r[abs(i - j)] for j in range(k)] for i in range(k)])
         yw.append(np.linalg.solve(R, r[1:k + 1])[-1])
     assert np.allclose(pacf[pacf.key == "s"].sort_values("lag").pacf, yw, atol=1e-10)
+
+
+def test_omnibus_statistic_is_chi_square_two_under_normality():
+    rng = np.random.default_rng(42)
+    stats = []
+    for _ in range(400):
+        e = rng.normal(size=300)
+        c = e - e.mean()
+        m2, m3, m4 = (c ** 2).mean(), (c ** 3).mean(), (c ** 4).mean()
+        stats.append(regression.omnibus_statistic(300, m3 / m2 ** 1.5, m4 / m2 ** 2))
+    stats = np.array(stats)
+    assert stats.mean() == pytest.approx(2.0, abs=0.35)
+    assert np.mean(stats > -2 * math.log(0.05)) == pytest.approx(0.05, abs=0.03)
+    skewed = rng.exponential(size=300)
+    c = skewed - skewed.mean()
+    m2, m3, m4 = (c ** 2).mean(), (c ** 3).mean(), (c ** 4).mean()
+    assert regression.omnibus_statistic(300, m3 / m2 ** 1.5, m4 / m2 ** 2) > 50
+
+
+def test_series_summary_agrees_with_its_parts(spark, sf001):
+    from tillage.plans import search
+    summary = search.search_series_summary(spark, sf001).toPandas().set_index("country")
+    acf = search.acf(spark, sf001).toPandas()
+    ar = search.ar_fit(spark, sf001).toPandas()
+    means = search.country_means(spark, sf001).toPandas().set_index("country")
+    series = search.series_by_group(spark, sf001).toPandas()
+    for country, row in summary.iterrows():
+        assert row.days == means.loc[country, "days"]
+        assert row["mean"] == pytest.approx(means.loc[country, "queries"])
+        assert row.acf1 == pytest.approx(acf[(acf.country == country) & (acf.lag == 1)].acf.iloc[0])
+        fit = ar[(ar.country == country) & (ar.p == 2)].iloc[0]
+        assert [row.const, row.phi1, row.phi2] == pytest.approx([fit.const, fit.phi1, fit.phi2])
+        s = series[series.country == country]
+        wd = pd.to_datetime(s.day).dt.weekday
+        assert row.weekend_lift == pytest.approx(s.queries[wd >= 5].mean() / s.queries[wd < 5].mean())

@@ -10,6 +10,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of, spark_rows
 from tests.conftest import data_dir, duck_views
 from tillage.plans import airport, airport_sql, houses, houses_sql, search, search_sql
+from tillage.streaming import daily_flow
 
 CASES = {
     "truncate_to_day": (airport.truncate_to_day, airport_sql.TRUNCATE_TO_DAY_SQL),
@@ -25,6 +26,12 @@ CASES = {
     "parking_bookings_ingest": (airport.parking_bookings_ingest, airport_sql.PARKING_BOOKINGS_SQL),
     "flights_missing_values": (airport.flights_missing_report, airport_sql.FLIGHT_NULLS_BEFORE_AFTER_DROP_SQL),
     "parking_null_counts": (airport.parking_null_counts, airport_sql.BOOKING_NULLS_PER_EXTRACT_SQL),
+    "flights_daily_stream": (daily_flow.flights_daily_stream, airport_sql.FLOWN_FLIGHTS_PER_DAY_BY_FLAG_SQL),
+    "parking_net_flow_stream": (daily_flow.parking_net_flow_stream, airport_sql.PARKING_ENTRIES_EXITS_PER_DAY_SQL),
+    "ols_multiple": (airport.ols_multiple, airport_sql.ARRIVALS_DEPARTURES_COEFFICIENTS_SQL),
+    "ols_predict": (airport.ols_predict, airport_sql.VALIDATION_DAY_PREDICTIONS_SQL),
+    "ols_partial_residuals": (airport.ols_partial_residuals, airport_sql.ARRIVALS_PARTIAL_RESIDUALS_SQL),
+    "airport_cars_models": (airport.airport_cars_models, airport_sql.CAR_MODEL_COMPARISON_SQL),
     "ols_simple": (airport.ols_simple, airport_sql.CARS_ON_FLIGHTS_LINE_SQL),
     "trend_line": (airport.trend_line, airport_sql.DEPARTURES_ON_ARRIVALS_BAND_SQL),
     "replace_values": (houses.replace_values, houses_sql.PROPERTY_TYPES_MERGED_SQL),
@@ -50,6 +57,11 @@ CASES = {
     "target_correlation_rank": (houses.target_correlation_rank, houses_sql.PRICE_CORRELATION_RANK_SQL),
     "assemble_features": (houses.assemble_features, houses_sql.FEATURE_ARRAYS_SQL),
     "scale_features": (houses.scale_features, houses_sql.SCALED_FEATURE_ARRAYS_SQL),
+    "encoder_save": (houses.encoder_save, houses_sql.FREQUENCY_LEVELS_SQL),
+    "one_hot_encode": (houses.one_hot_encode, houses_sql.PROPERTY_TYPE_ONE_HOT_SQL),
+    "houses_clean_encode": (houses.houses_clean_encode, houses_sql.INDEXED_HOUSES_SQL),
+    "houses_encode_with_stored": (houses.houses_encode_with_stored, houses_sql.ODD_ROWS_WITH_EVEN_ROW_LEVELS_SQL),
+    "pair_grid": (houses.pair_grid, houses_sql.NUMERIC_PAIR_BIN_COUNTS_SQL),
     "histogram": (houses.histogram, houses_sql.PRICE_HISTOGRAM_SQL),
     "kde": (houses.kde, houses_sql.PRICE_DENSITY_SQL),
     "kde_by_group": (houses.kde_by_group, houses_sql.PRICE_DENSITY_BY_TYPE_SQL),

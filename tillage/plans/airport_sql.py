@@ -161,3 +161,58 @@ WITH per AS ({_booking_nulls('parking_fy13', 'fy13', False)} UNION ALL {_booking
 SELECT source, "column", CAST(nulls AS BIGINT) AS nulls FROM per
 UNION ALL SELECT 'total', "column", CAST(sum(nulls) AS BIGINT) FROM per GROUP BY "column"
 """
+
+FLOWN_FLIGHTS_PER_DAY_BY_FLAG_SQL = f"""WITH {FLOWN_FLIGHTS}
+SELECT day, count(*) AS flights, count(*) FILTER (WHERE flag = 'Arriving') AS arrivals,
+       count(*) FILTER (WHERE flag = 'Departing') AS departures FROM flown GROUP BY day"""
+
+PARKING_ENTRIES_EXITS_PER_DAY_SQL = f"""WITH {PARKING_DAYS}
+SELECT day, entries, exits, CASE WHEN entries > 0 AND exits > 0 THEN entries - exits END AS net_flow FROM net"""
+
+# Validation flag of the model table (first 8 hex digits of md5('123:<day>')).
+_VALIDATION = "('0x' || substr(md5('123:' || strftime(day, '%Y-%m-%d')), 1, 8))::UBIGINT < 0.2 * 4294967296"
+
+# cars ~ arrivals + departures on the training rows, from centred sums.
+MAIN_FIT = f"""{TRAINING_DAYS},
+m AS (SELECT count(*) AS n, avg(cars) AS my, avg(arrivals) AS m1, avg(departures) AS m2 FROM train),
+s AS (SELECT sum((arrivals - m1) * (arrivals - m1)) AS s11, sum((departures - m2) * (departures - m2)) AS s22,
+             sum((arrivals - m1) * (departures - m2)) AS s12, sum((arrivals - m1) * (cars - my)) AS s1y,
+             sum((departures - m2) * (cars - my)) AS s2y FROM train, m),
+b AS (SELECT (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b1,
+             (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS b2 FROM s),
+fit AS (SELECT my - b1 * m1 - b2 * m2 AS b0, b1, b2 FROM b, m)"""
+
+ARRIVALS_DEPARTURES_COEFFICIENTS_SQL = f"""WITH {MAIN_FIT}
+SELECT 'Intercept' AS term, b0 AS estimate FROM fit
+UNION ALL SELECT 'arrivals', b1 FROM fit UNION ALL SELECT 'departures', b2 FROM fit"""
+
+VALIDATION_DAY_PREDICTIONS_SQL = f"""WITH {MAIN_FIT}
+SELECT day, cars, b0 + b1 * arrivals + b2 * departures AS prediction FROM activity, fit WHERE {_VALIDATION}"""
+
+ARRIVALS_PARTIAL_RESIDUALS_SQL = f"""WITH {MAIN_FIT},
+py AS (SELECT regr_slope(cars, departures) AS sy, regr_intercept(cars, departures) AS iy,
+              regr_slope(arrivals, departures) AS sx, regr_intercept(arrivals, departures) AS ix FROM train)
+SELECT day, cars - (b0 + b1 * arrivals + b2 * departures) AS residual,
+       cars - (iy + sy * departures) AS partial_y, arrivals - (ix + sx * departures) AS partial_x,
+       cars - (b0 + b1 * arrivals + b2 * departures) + b1 * arrivals AS ccpr
+FROM train, fit, py"""
+
+CAR_MODEL_COMPARISON_SQL = f"""WITH {MAIN_FIT},
+valid AS (SELECT * FROM activity WHERE cars IS NOT NULL AND arrivals IS NOT NULL AND departures IS NOT NULL
+          AND {_VALIDATION}),
+f1 AS (SELECT regr_intercept(cars, flights) AS a, regr_slope(cars, flights) AS b FROM train),
+f3 AS (SELECT regr_intercept(cars, arrivals) AS a, regr_slope(cars, arrivals) AS b FROM train),
+tss AS (SELECT sum(pow(cars - my, 2)) AS tss FROM train, m),
+rss AS (SELECT sum(pow(cars - (f1.a + f1.b * flights), 2)) AS r1,
+               sum(pow(cars - (fit.b0 + fit.b1 * arrivals + fit.b2 * departures), 2)) AS r2,
+               sum(pow(cars - (f3.a + f3.b * arrivals), 2)) AS r3 FROM train, f1, fit, f3),
+vr AS (SELECT count(*) AS nv, avg(pow(cars - (f1.a + f1.b * flights), 2)) AS v1,
+              avg(pow(cars - (fit.b0 + fit.b1 * arrivals + fit.b2 * departures), 2)) AS v2,
+              avg(pow(cars - (f3.a + f3.b * arrivals), 2)) AS v3 FROM valid, f1, fit, f3)
+SELECT 'flights' AS model, n AS n_train, 2 AS k, 1 - r1 / tss AS r2,
+       n * (ln(2 * pi() * r1 / n) + 1) + 4 AS aic, sqrt(v1) AS validation_rmse, nv AS n_validation
+FROM m, rss, tss, vr
+UNION ALL SELECT 'arrivals_departures', n, 3, 1 - r2 / tss, n * (ln(2 * pi() * r2 / n) + 1) + 6, sqrt(v2), nv
+FROM m, rss, tss, vr
+UNION ALL SELECT 'arrivals', n, 2, 1 - r3 / tss, n * (ln(2 * pi() * r3 / n) + 1) + 4, sqrt(v3), nv
+FROM m, rss, tss, vr"""

@@ -149,3 +149,61 @@ g AS (SELECT property_type, CAST(i AS INTEGER) AS point, lo - 3 * bw + i * (hi -
 SELECT g.property_type, point, gx AS x,
        sum(exp(-0.5 * pow((gx - x) / bw, 2))) / (n * bw * sqrt(2 * pi())) AS density
 FROM g JOIN x ON g.property_type = x.property_type GROUP BY g.property_type, point, gx, n, bw"""
+
+_CATEGORICAL = ["property_type", "new_build", "estate_type", "town", "district", "transaction_category", "en_suite"]
+
+
+def _levels(columns: list[str], where: str = "TRUE") -> str:
+    """Frequency levels per column: most frequent first, ties by code point."""
+    counts = " UNION ALL ".join(
+        f"""SELECT '{c}' AS "column", "{c}" AS label, count(*) AS n FROM house_sales
+            WHERE "{c}" IS NOT NULL AND {where} GROUP BY "{c}\"""" for c in columns)
+    return f"""SELECT "column", label,
+        CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, label) - 1 AS INTEGER) AS label_index
+        FROM ({counts}) c"""
+
+
+FREQUENCY_LEVELS_SQL = f"""SELECT "column", label_index, label FROM ({_levels(_CATEGORICAL)}) l"""
+
+PROPERTY_TYPE_ONE_HOT_SQL = f"""
+WITH l AS ({_levels(['property_type'])}), size AS (SELECT count(*) AS k FROM l)
+SELECT h._c0, CAST(l.label_index AS DOUBLE) AS property_type_indexed,
+       CASE WHEN l.label_index IS NOT NULL THEN
+         list_transform(range(size.k - 1), lambda i: CASE WHEN i = l.label_index THEN 1.0 ELSE 0.0 END) END
+         AS property_type_encoded
+FROM house_sales h CROSS JOIN size LEFT JOIN l ON h.property_type = l.label"""
+
+INDEXED_HOUSES_SQL = f"""
+WITH l AS ({_levels(_CATEGORICAL)}), d AS ({NUMERIC_TEXT_AS_DOUBLES_SQL})
+SELECT d.*, """ + ", ".join(
+    f"CAST(l{i}.label_index AS DOUBLE) AS {c}_indexed" for i, c in enumerate(_CATEGORICAL)) + " FROM d " + " ".join(
+    f"""LEFT JOIN l AS l{i} ON l{i}."column" = '{c}' AND l{i}.label = d."{c}\"""" for i, c in enumerate(_CATEGORICAL))
+
+ODD_ROWS_WITH_EVEN_ROW_LEVELS_SQL = f"""
+WITH l AS ({_levels(['property_type', 'town'], '_c0 % 2 = 0')})
+SELECT h._c0, h.property_type, h.town, CAST(p.label_index AS DOUBLE) AS property_type_indexed,
+       CAST(t.label_index AS DOUBLE) AS town_indexed
+FROM house_sales h
+LEFT JOIN l p ON p."column" = 'property_type' AND p.label = h.property_type
+LEFT JOIN l t ON t."column" = 'town' AND t.label = h.town
+WHERE h._c0 % 2 = 1"""
+
+
+def _bin(v: str, lo: str, hi: str) -> str:
+    return (f"CASE WHEN {hi} = {lo} THEN 0 WHEN {v} = {hi} THEN 9 "
+            f"ELSE least(CAST(floor(10 * ({v} - {lo}) / ({hi} - {lo})) AS INTEGER), 9) END")
+
+
+_PAIR_PARTS = []
+for _i, _a in enumerate(NUMERIC):
+    _PAIR_PARTS.append(f"""SELECT '{_a}' AS col_a, '{_a}' AS col_b, {_bin(_a, 'lo', 'hi')} AS x_bin,
+        CAST(NULL AS INTEGER) AS y_bin, count(*) AS n
+        FROM v, (SELECT min({_a}) AS lo, max({_a}) AS hi FROM v) e WHERE {_a} IS NOT NULL GROUP BY 1, 2, 3, 4""")
+    for _b in NUMERIC[_i + 1:]:
+        _PAIR_PARTS.append(f"""SELECT '{_a}', '{_b}', {_bin(_a, 'alo', 'ahi')}, {_bin(_b, 'blo', 'bhi')}, count(*)
+        FROM v, (SELECT min({_a}) AS alo, max({_a}) AS ahi, min({_b}) AS blo, max({_b}) AS bhi FROM v
+                 WHERE {_a} IS NOT NULL AND {_b} IS NOT NULL) e
+        WHERE {_a} IS NOT NULL AND {_b} IS NOT NULL GROUP BY 1, 2, 3, 4""")
+
+NUMERIC_PAIR_BIN_COUNTS_SQL = "WITH v AS (SELECT " + ", ".join(f"{number(c)} AS {c}" for c in NUMERIC) + \
+    " FROM house_sales) " + " UNION ALL ".join(_PAIR_PARTS)
