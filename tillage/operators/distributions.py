@@ -19,21 +19,24 @@ from pyspark.sql import functions as F
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
-def summary(values: DataFrame, x: str, groups: list[str]) -> DataFrame:
+def frequencies(values: DataFrame, x: str, groups: list[str]) -> DataFrame:
+    """(group, value, w): how often each value occurs per group, from a
+    partially aggregated count.  Later passes work on distinct values."""
+    return values.groupBy(*groups, x).agg(F.count(F.lit(1)).alias("w"))
+
+
+def summary(values: DataFrame, x: str, groups: list[str], freq: DataFrame | None = None) -> DataFrame:
     """Per group: n, mean, sample std, min, max, q25 and q75 (interpolated at
-    position (n - 1)p), from (value, count) pairs."""
-    freq = values.groupBy(*groups, x).agg(F.count(F.lit(1)).alias("w"))
-    first = freq.groupBy(*groups).agg(
-        F.sum("w").alias("n"),
-        (F.sum(F.col(x) * F.col("w")) / F.sum("w")).alias("mean"),
-        F.min(x).alias("min"), F.max(x).alias("max"),
+    position (n - 1)p).  Moments and extremes come from one partially
+    aggregated pass over the values; the quartiles from (value, count) pairs,
+    so the percentile state holds distinct values only."""
+    freq = frequencies(values, x, groups) if freq is None else freq
+    moments = values.groupBy(*groups).agg(
+        F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"), F.max(x).alias("max"))
+    quart = freq.groupBy(*groups).agg(
         F.percentile(F.col(x), F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("q"))
-    spread = freq.join(first.select(*groups, "mean"), groups) if groups else \
-        freq.crossJoin(first.select("mean"))
-    sd = spread.groupBy(*groups).agg(
-        F.sqrt(F.try_divide(F.sum(F.col("w") * F.pow(F.col(x) - F.col("mean"), 2)),
-                            F.sum("w") - 1)).alias("std"))
-    out = first.join(sd, groups) if groups else first.crossJoin(sd)
+    out = moments.join(quart, groups) if groups else moments.crossJoin(quart)
     return out.select(*groups, "n", "mean", "std", "min", "max",
                       F.col("q")[0].alias("q25"), F.col("q")[1].alias("q75"))
 
@@ -83,18 +86,22 @@ def kde(values: DataFrame, x: str, groups: list[str] | None = None, points: int
     """Gaussian kernel density at ``points`` grid points from ``min - 3b`` to
     ``max + 3b`` per group (own n, bandwidth and grid; unit area).
 
-    Exact: every value contributes to every grid point.  The per-group
-    parameters are a small table joined on the group key; the value-by-point
-    products are generated and summed inside one stage before the shuffle."""
+    Exact: every value contributes to every grid point.  Values are first
+    counted per (group, value), and each distinct value contributes its kernel
+    times its count, so repeated values cost one evaluation per grid point.
+    The per-group parameters are a small table joined on the group key; the
+    value-by-point products are generated and summed inside one stage before
+    the shuffle."""
     groups = list(groups or [])
-    params = _grid_params(summary(values, x, groups), points) \
+    freq = frequencies(values, x, groups)
+    params = _grid_params(summary(values, x, groups, freq), points) \
         .select(*groups, "n", "b", "g0", "step")
-    joined = values.join(params, groups) if groups else values.crossJoin(params)
+    joined = freq.join(params, groups) if groups else freq.crossJoin(params)
     g = F.col("g0") + F.col("point") * F.col("step")
     z = (g - F.col(x)) / F.col("b")
-    contrib = joined.select(*groups, "n", "b", "g0", "step",
+    contrib = joined.select(*groups, "n", "b", "g0", "step", "w",
                             F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), x) \
-        .select(*groups, "n", "b", "point", g.alias("gx"), F.exp(-0.5 * z * z).alias("k"))
+        .select(*groups, "n", "b", "point", g.alias("gx"), (F.col("w") * F.exp(-0.5 * z * z)).alias("k"))
     return contrib.groupBy(*groups, "point").agg(
         F.first("gx").alias("x"),
         (F.sum("k") / (F.first("n") * F.first("b") * F.lit(SQRT_2PI))).alias("density")) \
