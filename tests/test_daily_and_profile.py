@@ -140,3 +140,19 @@ def test_top_k_tie_break_and_head_tail(spark):
     nums = spark.range(20).withColumnRenamed("id", "k")
     assert [r.k for r in profile.head_rows(nums, "k", 3).collect()] == [0, 1, 2]
     assert [r.k for r in profile.tail_rows(nums, "k", 3).collect()] == [17, 18, 19]
+
+
+def test_grouped_histogram_equals_single_histograms(spark, sf001):
+    grouped = spark_rows(houses.numeric_histograms(spark, sf001))
+    expected = []
+    for c in houses.NUMERIC:
+        vals = houses.houses(spark, sf001).select(to_number(F.col(c)).alias("x")).where(F.col("x").isNotNull())
+        expected += [[c] + r for r in spark_rows(distributions.histogram(vals, "x"))]
+    assert_same_rows(grouped, expected, rel=1e-9)
+
+
+def test_grouped_histogram_constant_group(spark):
+    df = spark.createDataFrame([("a", 4.0), ("a", 4.0), ("b", 1.0), ("b", 2.0), ("b", 9.0)], "g string, x double")
+    rows = {(r.g, r.bin): r for r in distributions.histogram_by_group(df, "x", ["g"]).collect()}
+    assert rows[("a", 1)]["count"] == 2 and rows[("a", 1)].density is None
+    assert sum(r["count"] for k, r in rows.items() if k[0] == "b") == 3

@@ -75,6 +75,34 @@ def histogram(values: DataFrame, x: str, max_bins: int = 50) -> DataFrame:
         (F.coalesce(F.col("count"), F.lit(0)) / F.lit(n * w)).alias("density"))
 
 
+def histogram_by_group(values: DataFrame, x: str, groups: list[str], max_bins: int = 50) -> DataFrame:
+    """:func:`histogram` for every group at once: each group gets its own bin
+    count (Freedman-Diaconis rule), range and width.  The per-group rules are
+    a small table computed and joined on the executors; values are binned and
+    counted with partial aggregation; every bin of every group is emitted."""
+    stats = summary(values, x, groups)
+    n = F.col("n").cast("double")
+    h = F.lit(2.0) * (F.col("q75") - F.col("q25")) * F.pow(n, F.lit(-1.0 / 3.0))
+    raw = F.when(h > 0, F.ceil((F.col("max") - F.col("min")) / h)).otherwise(F.floor(F.sqrt(n)))
+    bins = F.when(F.col("max") == F.col("min"), F.lit(1)).otherwise(
+        F.greatest(F.lit(1), F.least(F.lit(max_bins), raw)).cast("int"))
+    rules = stats.select(*groups, "n", "min", "max", bins.alias("bins")) \
+        .withColumn("width", (F.col("max") - F.col("min")) / F.col("bins"))
+    b = F.when(F.col("width") > 0, F.least(F.floor((F.col(x) - F.col("min")) / F.col("width")).cast("int") + 1,
+                                           F.col("bins"))).otherwise(F.lit(1))
+    counts = values.join(rules, groups).select(*groups, b.alias("bin")) \
+        .groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = rules.select(*groups, "n", "min", "max", "width",
+                        F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
+    cnt = F.coalesce(F.col("count"), F.lit(0))
+    return grid.join(counts, groups + ["bin"], "left").select(
+        *groups, F.col("bin").cast("int").alias("bin"),
+        (F.col("min") + (F.col("bin") - 1) * F.col("width")).alias("lower"),
+        F.when(F.col("width") > 0, F.col("min") + F.col("bin") * F.col("width")).otherwise(F.col("max")).alias("upper"),
+        cnt.alias("count"),
+        F.when(F.col("width") > 0, cnt / (F.col("n") * F.col("width"))).alias("density"))
+
+
 def _grid_params(stats: DataFrame, points: int) -> DataFrame:
     b = bandwidth(F.col("n"), F.col("std"), F.col("q25"), F.col("q75"))
     return stats.withColumn("b", b).where((F.col("n") >= 2) & (F.col("b") > 0)) \

@@ -23,7 +23,6 @@ Arrow-batched pandas UDF on those candidates.  The filters are lossless.
 
 from __future__ import annotations
 
-import math
 from difflib import SequenceMatcher
 
 import pandas as pd

@@ -22,7 +22,6 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillage.functions import parse
 from tillage.functions.split import holdout_flag

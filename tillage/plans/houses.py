@@ -168,6 +168,13 @@ def histogram(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.histogram(_prices(spark, folder), "x")
 
 
+def numeric_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width histogram of every numeric column (price, sqm, years,
+    bedrooms, bathrooms), each with its own bin count, in one job."""
+    long = profile.numeric_long(houses(spark, folder), NUMERIC)
+    return distributions.histogram_by_group(long, "x", ["column"])
+
+
 def kde(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian kernel density of house prices on a 100-point grid."""
     return distributions.kde(_prices(spark, folder), "x")
