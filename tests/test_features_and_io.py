@@ -100,3 +100,15 @@ def test_bootstrap_handles_heavily_repeated_values(spark):
     se = np.std(vals, ddof=1) / np.sqrt(len(vals))
     assert got.lower == pytest.approx(np.mean(vals) - 1.96 * se, abs=0.3 * 1.96 * se)
     assert got.upper == pytest.approx(np.mean(vals) + 1.96 * se, abs=0.3 * 1.96 * se)
+
+
+def test_inferred_csv_types(spark):
+    # made-up columns: whole numbers, decimals with a missing token, mixed text
+    rows = [(1, "1.5", "a", "NA"), (2, "n/a", "3", None), (3, "2e3", "x y", "")]
+    df = spark.createDataFrame(rows, "k bigint, d string, t string, empty string")
+    path = os.path.join(tempfile.mkdtemp(), "inferred")
+    csv.write_csv(df, path, header=True)
+    out = csv.read_csv_inferred(spark, path)
+    types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
+    assert types == {"k": "bigint", "d": "double", "t": "string", "empty": "string"}
+    assert_same_rows(spark_rows(out), [[1, 1.5, "a", None], [2, None, "3", None], [3, 2000.0, "x y", None]])

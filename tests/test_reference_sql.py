@@ -13,6 +13,16 @@ from tillage.plans import airport, airport_sql, houses, houses_sql, search, sear
 from tillage.streaming import daily_flow
 
 CASES = {
+    "union_by_name": (airport.union_by_name, airport_sql.EXTRACTS_STACKED_BY_NAME_SQL),
+    "rename_mapping": (airport.rename_mapping, airport_sql.NEWEST_EXTRACT_SHORT_NAMES_SQL),
+    "parse_date_short_year": (airport.parse_date_short_year, airport_sql.BOOKING_DAYS_SQL),
+    "drop_missing": (airport.drop_missing, airport_sql.FLIGHTS_WITH_ACTUAL_TIME_SQL),
+    "parse_timestamp": (airport.parse_timestamp, airport_sql.FLIGHT_TIMES_SQL),
+    "daily_activity_table": (airport.daily_activity_table, airport_sql.ARRIVAL_DAYS_ACTIVITY_SQL),
+    "aic_comparison": (airport.aic_comparison, airport_sql.CAR_MODELS_BY_AIC_SQL),
+    "rmse_comparison": (airport.rmse_comparison, airport_sql.CAR_MODELS_BY_VALIDATION_RMSE_SQL),
+    "index_categories": (houses.index_categories, houses_sql.CATEGORY_INDEXES_SQL),
+    "encoder_load_apply": (houses.houses_encode_with_stored, houses_sql.ODD_ROWS_WITH_EVEN_ROW_LEVELS_SQL),
     "truncate_to_day": (airport.truncate_to_day, airport_sql.TRUNCATE_TO_DAY_SQL),
     "daily_counts": (airport.daily_counts, airport_sql.FLIGHTS_PER_DAY_SQL),
     "daily_counts_by_category": (airport.daily_counts_by_category, airport_sql.ARRIVALS_DEPARTURES_PER_DAY_SQL),

@@ -20,12 +20,12 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillage.functions import parse
 from tillage.functions.split import holdout_flag
-from tillage.operators import daily, profile, regression
+from tillage.operators import cleaning, daily, profile, regression
 from tillage.session import checkpoint
 from tillage.sources.tables import read_table
 
@@ -160,6 +160,44 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profile.null_counts(read_table(spark, folder, "flights"))
 
 
+def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The three yearly extracts stacked by column name, raw values and
+    repeats kept; a column an extract lacks is NULL there; ``source`` names
+    the extract (last column)."""
+    rows = parking_rows(spark, folder)
+    return rows.select(*[c for c in rows.columns if c != "source"], "source")
+
+
+def rename_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest booking extract (its own column order and an extra column)
+    with its columns renamed to the short names, all at once."""
+    return cleaning.rename_mapping(read_table(spark, folder, "parking_fy15"), PARKING_RENAMES)
+
+
+def parse_date_short_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry, exit and second entry days of every booking parsed from
+    ``dd-MON-yy`` text, several columns at once (NULL where the text does not
+    parse): ``source``, ``in``, ``out``, ``in1``."""
+    rows = parking_rows(spark, folder, ["ENTRY_DATE_TIME", "EXIT_DATE_TIME", "ENTRY_DATE_TIME_1"])
+    return rows.select("source", parse.day_mon_yy(F.col("ENTRY_DATE_TIME")).alias("in"),
+                       parse.day_mon_yy(F.col("EXIT_DATE_TIME")).alias("out"),
+                       parse.day_mon_yy(F.col("ENTRY_DATE_TIME_1")).alias("in1"))
+
+
+def drop_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights with an actual time (the others were never flown); other
+    columns may stay missing."""
+    return cleaning.drop_missing(read_table(spark, folder, "flights"), ["actual_date_time"])
+
+
+def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled and actual flight times parsed from day-first text into
+    timestamps without zone (NULL where the text does not parse)."""
+    return read_table(spark, folder, "flights").select(
+        parse.dmy_timestamp(F.col("scheduled_date_time")).alias("scheduled_date_time"),
+        parse.dmy_timestamp(F.col("actual_date_time")).alias("actual_date_time"))
+
+
 # ---------------------------------------------------------------- daily tables
 
 def truncate_to_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,18 +236,27 @@ def drop_last_row(spark: SparkSession, folder: str) -> DataFrame:
     return daily.drop_last_day(left_join_on_key(spark, folder))
 
 
+def _activity(spark: SparkSession, folder: str) -> DataFrame:
+    per_day = flights_per_day(flown_flights(read_table(spark, folder, "flights")))
+    cars = parking_net_flow(spark, folder).select("day", "cars")
+    return (per_day.where(F.col("arrivals") > 0)
+            .join(cars, "day", "left")
+            .select("day", "arrivals", "cars",
+                    F.when(F.col("departures") > 0, F.col("departures")).alias("departures"),
+                    "flights"))
+
+
+def daily_activity_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day with a flown arrival: arrivals, net car flow and departures
+    (NULL, never 0, where missing), final day included."""
+    return _activity(spark, folder).select("day", "arrivals", "cars", "departures")
+
+
 def daily_activity_with_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Days with at least one flown arrival, last day dropped: ``day``,
     ``arrivals``, ``cars``, ``departures`` (NULL, never 0, where missing) and
     ``flights`` (all flown flights that day)."""
-    per_day = flights_per_day(flown_flights(read_table(spark, folder, "flights")))
-    cars = parking_net_flow(spark, folder).select("day", "cars")
-    table = (per_day.where(F.col("arrivals") > 0)
-             .join(cars, "day", "left")
-             .select("day", "arrivals", "cars",
-                     F.when(F.col("departures") > 0, F.col("departures")).alias("departures"),
-                     "flights"))
-    return daily.drop_last_day(table)
+    return daily.drop_last_day(_activity(spark, folder))
 
 
 def airport_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,6 +417,24 @@ def anova_nested(spark: SparkSession, folder: str) -> DataFrame:
                       _num(f_upper_tail(f, df_diff, big.df_resid)))])
 
 
+def aic_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The three candidate models ranked by AIC (lowest first), fitted on the
+    same training days: ``model``, ``n``, ``k``, ``aic``, ``rank``."""
+    fits = _fits(training_rows(model_table(spark, folder)))
+    rows = sorted(((name, fit.n, fit.k, fit.aic) for name, fit in fits.items()), key=lambda r: (r[3], r[0]))
+    return _one_row(spark, "model string, n bigint, k int, aic double, rank int",
+                    [(*r[:3], _num(r[3]), i + 1) for i, r in enumerate(rows)])
+
+
+def rmse_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation RMSE of the three candidate models on the shared held-out
+    days, ranked (lowest first): ``model``, ``n_validation``,
+    ``validation_rmse``, ``rank``."""
+    models = airport_cars_models(spark, folder)
+    w = Window.orderBy(F.col("validation_rmse").asc_nulls_last(), F.col("model"))
+    return models.select("model", "n_validation", "validation_rmse", F.row_number().over(w).alias("rank"))
+
+
 def airport_cars_models(spark: SparkSession, folder: str) -> DataFrame:
     """The three candidate models fitted on one shared split and set of
     complete rows, compared by R2, AIC and validation RMSE."""

@@ -216,3 +216,38 @@ UNION ALL SELECT 'arrivals_departures', n, 3, 1 - r2 / tss, n * (ln(2 * pi() * r
 FROM m, rss, tss, vr
 UNION ALL SELECT 'arrivals', n, 2, 1 - r3 / tss, n * (ln(2 * pi() * r3 / n) + 1) + 4, sqrt(v3), nv
 FROM m, rss, tss, vr"""
+
+_PARKING_RAW = ["OPERATOR_TYPE", "CARPARK_SUMMARY_NAME", "SOURCE_BOOKING_REF", "ENTRY_DATE_TIME", "EXIT_DATE_TIME",
+                "ENTRY_DATE_TIME_1", "BOOKING_DATE_TIME", "GROSS_PRICE", "NET_PRICE", "BOOKING_TYPE",
+                "TRUEFALS_CANCELLED"]
+
+EXTRACTS_STACKED_BY_NAME_SQL = "SELECT " + ", ".join(_PARKING_RAW) + ", BOOKING_CHANNEL, source FROM (" + \
+    " UNION ALL ".join(
+        f"SELECT {', '.join(_PARKING_RAW)}, {'BOOKING_CHANNEL' if t == 'parking_fy15' else 'NULL::VARCHAR'} "
+        f"AS BOOKING_CHANNEL, '{t[-4:]}' AS source FROM {t}" for t in ("parking_fy13", "parking_fy14", "parking_fy15")) + ") u"
+
+NEWEST_EXTRACT_SHORT_NAMES_SQL = """
+SELECT SOURCE_BOOKING_REF AS ref, OPERATOR_TYPE AS op_type, BOOKING_TYPE AS booking_type,
+       CARPARK_SUMMARY_NAME AS summary, BOOKING_DATE_TIME AS booking_date, ENTRY_DATE_TIME AS "in",
+       ENTRY_DATE_TIME_1 AS in1, EXIT_DATE_TIME AS "out", GROSS_PRICE AS gross_price, NET_PRICE AS net_price,
+       TRUEFALS_CANCELLED AS cancelled, BOOKING_CHANNEL AS booking_channel FROM parking_fy15"""
+
+BOOKING_DAYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t[-4:]}' AS source, {_day_mon_yy('ENTRY_DATE_TIME')} AS "in", {_day_mon_yy('EXIT_DATE_TIME')} AS "out",
+        {_day_mon_yy('ENTRY_DATE_TIME_1')} AS in1 FROM {t}""" for t in ("parking_fy13", "parking_fy14", "parking_fy15"))
+
+FLIGHTS_WITH_ACTUAL_TIME_SQL = "SELECT * FROM flights WHERE actual_date_time IS NOT NULL"
+
+FLIGHT_TIMES_SQL = f"""SELECT {_TS.format(c='scheduled_date_time')} AS scheduled_date_time,
+       {_TS.format(c='actual_date_time')} AS actual_date_time FROM flights"""
+
+ARRIVAL_DAYS_ACTIVITY_SQL = f"WITH {DAILY_ACTIVITY} SELECT day, arrivals, cars, departures FROM activity_all"
+
+CAR_MODELS_BY_AIC_SQL = f"""
+SELECT model, n_train AS n, k, aic, CAST(row_number() OVER (ORDER BY aic, model) AS INTEGER) AS rank
+FROM ({CAR_MODEL_COMPARISON_SQL}) c"""
+
+CAR_MODELS_BY_VALIDATION_RMSE_SQL = f"""
+SELECT model, n_validation, validation_rmse,
+       CAST(row_number() OVER (ORDER BY validation_rmse NULLS LAST, model) AS INTEGER) AS rank
+FROM ({CAR_MODEL_COMPARISON_SQL}) c"""

@@ -241,6 +241,15 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
                       features.one_hot(F.col("property_type_indexed"), size).alias("property_type_encoded"))
 
 
+def index_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency indexes (``<column>_indexed``) of every categorical column,
+    fitted on the whole table in one pass: the most frequent level is 0, ties
+    in code-point order, NULL stays NULL."""
+    df = houses(spark, folder).select("_c0", *CATEGORICAL)
+    model = features.fit_indexers(df, CATEGORICAL)
+    return features.apply_indexers(model, df).select("_c0", *[f"{c}_indexed" for c in CATEGORICAL])
+
+
 def encoder_save(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Fit and store frequency indexers for the categorical columns; return
     the levels read back from the store."""

@@ -207,3 +207,10 @@ for _i, _a in enumerate(NUMERIC):
 
 NUMERIC_PAIR_BIN_COUNTS_SQL = "WITH v AS (SELECT " + ", ".join(f"{number(c)} AS {c}" for c in NUMERIC) + \
     " FROM house_sales) " + " UNION ALL ".join(_PAIR_PARTS)
+
+CATEGORY_INDEXES_SQL = f"""
+WITH l AS ({_levels(_CATEGORICAL)})
+SELECT h._c0, """ + ", ".join(
+    f"CAST(l{i}.label_index AS DOUBLE) AS {c}_indexed" for i, c in enumerate(_CATEGORICAL)) + " FROM house_sales h " + \
+    " ".join(f"""LEFT JOIN l AS l{i} ON l{i}."column" = '{c}' AND l{i}.label = h."{c}\""""
+             for i, c in enumerate(_CATEGORICAL))
