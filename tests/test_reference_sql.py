@@ -22,7 +22,7 @@ CASES = {
     "aic_comparison": (airport.aic_comparison, airport_sql.CAR_MODELS_BY_AIC_SQL),
     "rmse_comparison": (airport.rmse_comparison, airport_sql.CAR_MODELS_BY_VALIDATION_RMSE_SQL),
     "index_categories": (houses.index_categories, houses_sql.CATEGORY_INDEXES_SQL),
-    "encoder_load_apply": (houses.houses_encode_with_stored, houses_sql.ODD_ROWS_WITH_EVEN_ROW_LEVELS_SQL),
+    "encoder_load_apply": (houses.encoder_load_apply, houses_sql.HELD_OUT_ROWS_WITH_TRAINING_LEVELS_SQL),
     "truncate_to_day": (airport.truncate_to_day, airport_sql.TRUNCATE_TO_DAY_SQL),
     "daily_counts": (airport.daily_counts, airport_sql.FLIGHTS_PER_DAY_SQL),
     "daily_counts_by_category": (airport.daily_counts_by_category, airport_sql.ARRIVALS_DEPARTURES_PER_DAY_SQL),

@@ -287,6 +287,19 @@ def houses_encode_with_stored(spark: SparkSession, folder: str, model_path: str
         "_c0", "property_type", "town", "property_type_indexed", "town_indexed")
 
 
+def encoder_load_apply(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Fit indexers for every categorical column on the training rows of the
+    deterministic split, store them, and encode the held-out rows with the
+    indexers loaded back (no refitting); unseen levels give NULL."""
+    model_path = model_path or fresh_path(spark, "house-indexers")
+    df = houses(spark, folder).select("_c0", *CATEGORICAL) \
+        .withColumn("held_out", holdout_flag(F.col("_c0"), 123, 0.2))
+    features.save_indexers(features.fit_indexers(df.where(~F.col("held_out")), CATEGORICAL), model_path)
+    loaded = features.load_indexers(model_path)
+    return features.apply_indexers(loaded, df.where(F.col("held_out"))).select(
+        "_c0", *CATEGORICAL, *[f"{c}_indexed" for c in CATEGORICAL])
+
+
 # ---------------------------------------------------------------- CSV
 
 def csv_sink(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -214,3 +214,12 @@ SELECT h._c0, """ + ", ".join(
     f"CAST(l{i}.label_index AS DOUBLE) AS {c}_indexed" for i, c in enumerate(_CATEGORICAL)) + " FROM house_sales h " + \
     " ".join(f"""LEFT JOIN l AS l{i} ON l{i}."column" = '{c}' AND l{i}.label = h."{c}\""""
              for i, c in enumerate(_CATEGORICAL))
+
+_HELD_OUT = "('0x' || substr(md5('123:' || CAST(_c0 AS VARCHAR)), 1, 8))::UBIGINT < 0.2 * 4294967296"
+
+HELD_OUT_ROWS_WITH_TRAINING_LEVELS_SQL = f"""
+WITH l AS ({_levels(_CATEGORICAL, 'NOT ' + _HELD_OUT)})
+SELECT h._c0, """ + ", ".join(f'h."{c}"' for c in _CATEGORICAL) + ", " + ", ".join(
+    f"CAST(l{i}.label_index AS DOUBLE) AS {c}_indexed" for i, c in enumerate(_CATEGORICAL)) + " FROM house_sales h " + \
+    " ".join(f"""LEFT JOIN l AS l{i} ON l{i}."column" = '{c}' AND l{i}.label = h."{c}\""""
+             for i, c in enumerate(_CATEGORICAL)) + f" WHERE {_HELD_OUT}"
