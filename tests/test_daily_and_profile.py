@@ -156,3 +156,20 @@ def test_grouped_histogram_constant_group(spark):
     rows = {(r.g, r.bin): r for r in distributions.histogram_by_group(df, "x", ["g"]).collect()}
     assert rows[("a", 1)]["count"] == 2 and rows[("a", 1)].density is None
     assert sum(r["count"] for k, r in rows.items() if k[0] == "b") == 3
+
+
+def test_schema_info_matches_schema_and_counts(spark, sf001):
+    df = houses.houses(spark, sf001)
+    got = {r.column: r for r in houses.schema_info(spark, sf001).collect()}
+    pdf = df.toPandas()
+    for i, f in enumerate(df.schema.fields):
+        r = got[f.name]
+        assert r.position == i + 1 and r.type == f.dataType.simpleString()
+        assert r.non_null == int(pdf[f.name].notna().sum())
+
+
+def test_price_kde_by_category_matches_per_group_kde(spark, sf001):
+    allcat = spark_rows(houses.price_kde_by_category(spark, sf001).where(F.col("column") == "property_type")
+                        .drop("column"))
+    single = spark_rows(houses.kde_by_group(spark, sf001))
+    assert_same_rows(allcat, single, rel=1e-9, abs_=1e-15)
