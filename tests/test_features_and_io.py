@@ -112,3 +112,18 @@ def test_inferred_csv_types(spark):
     types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
     assert types == {"k": "bigint", "d": "double", "t": "string", "empty": "string"}
     assert_same_rows(spark_rows(out), [[1, 1.5, "a", None], [2, None, "3", None], [3, 2000.0, "x y", None]])
+
+
+def test_csv_sink_job_round_trip(spark, sf001):
+    path = os.path.join(tempfile.mkdtemp(), "houses")
+    back = spark_rows(houses.csv_sink(spark, sf001, path))
+    src = houses.houses(spark, sf001)
+
+    def text(c):
+        v = F.trim(F.col(f"`{c}`").cast("string"), F.lit(" \t\n\r\f\u000b"))
+        return F.when(v != "", v)
+
+    expected = spark_rows(src.select(*[text(c).alias(f"_c{i}") for i, c in enumerate(src.columns)]))
+    assert_same_rows(back, expected)
+    with pytest.raises(Exception):
+        houses.csv_sink(spark, sf001, path)
