@@ -33,28 +33,35 @@ def mean_ci(df: DataFrame, groups: list[str], value: str) -> DataFrame:
                       F.when(F.col("n") > 1, F.col("mean") + half).alias("upper"))
 
 
+# Units handled at once in a task: bounds the draw matrix to
+# CHUNK x replicates integers, whatever the Arrow batch size.
+CHUNK = 1000
+
+
 def _replicate_sums(groups: list[str], value: str, replicates: int):
     """Per task: for every group present, the replicate sums of weight*value
     and of weight, from each unit's Poisson(count) draws."""
+    def chunk_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        draws = np.empty((len(pdf), replicates), dtype=np.int64)
+        for i, (h, c) in enumerate(zip(pdf["h"].to_numpy(), pdf["c"].to_numpy())):
+            draws[i] = np.random.default_rng(int(h) & 0xFFFFFFFFFFFFFFFF).poisson(c, replicates)
+        x = pdf[value].to_numpy(dtype=float)
+        codes, uniques = pd.MultiIndex.from_frame(pdf[groups]).factorize()
+        order = np.argsort(codes, kind="stable")
+        starts = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
+        swx = np.add.reduceat(draws[order] * x[order, None], starts, axis=0)
+        sw = np.add.reduceat(draws[order], starts, axis=0)
+        keys = uniques[codes[order][starts]]
+        out = {g: np.repeat(keys.get_level_values(j).to_numpy(), replicates) for j, g in enumerate(groups)}
+        out["b"] = np.tile(np.arange(replicates, dtype=np.int32), len(starts))
+        out["swx"] = swx.reshape(-1)
+        out["sw"] = sw.reshape(-1)
+        return pd.DataFrame(out)
+
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            draws = np.empty((len(pdf), replicates), dtype=np.int64)
-            for i, (h, c) in enumerate(zip(pdf["h"].to_numpy(), pdf["c"].to_numpy())):
-                draws[i] = np.random.default_rng(int(h) & 0xFFFFFFFFFFFFFFFF).poisson(c, replicates)
-            x = pdf[value].to_numpy(dtype=float)
-            codes, uniques = pd.MultiIndex.from_frame(pdf[groups]).factorize()
-            order = np.argsort(codes, kind="stable")
-            starts = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
-            swx = np.add.reduceat(draws[order] * x[order, None], starts, axis=0)
-            sw = np.add.reduceat(draws[order], starts, axis=0)
-            keys = uniques[codes[order][starts]]
-            out = {g: np.repeat(keys.get_level_values(j).to_numpy(), replicates) for j, g in enumerate(groups)}
-            out["b"] = np.tile(np.arange(replicates, dtype=np.int32), len(starts))
-            out["swx"] = swx.reshape(-1)
-            out["sw"] = sw.reshape(-1)
-            yield pd.DataFrame(out)
+            for start in range(0, len(pdf), CHUNK):
+                yield chunk_sums(pdf.iloc[start:start + CHUNK])
     return run
 
 
