@@ -23,6 +23,10 @@ CASES = {
     "rmse_comparison": (airport.rmse_comparison, airport_sql.CAR_MODELS_BY_VALIDATION_RMSE_SQL),
     "index_categories": (houses.index_categories, houses_sql.CATEGORY_INDEXES_SQL),
     "encoder_load_apply": (houses.encoder_load_apply, houses_sql.HELD_OUT_ROWS_WITH_TRAINING_LEVELS_SQL),
+    "numeric_histograms": (houses.numeric_histograms, houses_sql.NUMERIC_HISTOGRAMS_SQL),
+    "price_kde_by_category": (houses.price_kde_by_category, houses_sql.PRICE_DENSITY_BY_CATEGORY_SQL),
+    "schema_info": (houses.schema_info, houses_sql.COLUMN_TYPES_AND_COUNTS_SQL),
+    "csv_sink": (houses.csv_sink, houses_sql.HOUSES_AS_CSV_TEXT_SQL),
     "truncate_to_day": (airport.truncate_to_day, airport_sql.TRUNCATE_TO_DAY_SQL),
     "daily_counts": (airport.daily_counts, airport_sql.FLIGHTS_PER_DAY_SQL),
     "daily_counts_by_category": (airport.daily_counts_by_category, airport_sql.ARRIVALS_DEPARTURES_PER_DAY_SQL),
@@ -86,7 +90,7 @@ CASES = {
 }
 
 # Densities are tiny numbers (1e-10 .. 1e-6): compare relative to the peak.
-LOOSE = {"kde": 1e-9, "kde_by_group": 1e-9}
+LOOSE = {"kde": 1e-9, "kde_by_group": 1e-9, "price_kde_by_category": 1e-9}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

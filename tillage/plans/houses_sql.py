@@ -223,3 +223,42 @@ SELECT h._c0, """ + ", ".join(f'h."{c}"' for c in _CATEGORICAL) + ", " + ", ".jo
     f"CAST(l{i}.label_index AS DOUBLE) AS {c}_indexed" for i, c in enumerate(_CATEGORICAL)) + " FROM house_sales h " + \
     " ".join(f"""LEFT JOIN l AS l{i} ON l{i}."column" = '{c}' AND l{i}.label = h."{c}\""""
              for i, c in enumerate(_CATEGORICAL)) + f" WHERE {_HELD_OUT}"
+
+NUMERIC_HISTOGRAMS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", * FROM ({PRICE_HISTOGRAM_SQL.replace(number('price'), number(c))}) h{i}"
+    for i, c in enumerate(NUMERIC))
+
+_CATEGORY_LEVELS = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {c} AS level, {number('price')} AS x FROM house_sales"
+    for c in ["property_type", "new_build", "estate_type", "town"])
+
+PRICE_DENSITY_BY_CATEGORY_SQL = f"""
+WITH x AS (SELECT * FROM ({_CATEGORY_LEVELS}) u WHERE level IS NOT NULL AND x IS NOT NULL),
+s AS (SELECT "column", level, count(*) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) AS sd,
+             quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr FROM x GROUP BY 1, 2),
+b AS (SELECT *, 1.059 * CASE WHEN iqr > 0 THEN least(sd, iqr / 1.349) ELSE sd END * pow(n, -0.2) AS bw FROM s),
+g AS (SELECT "column", level, CAST(i AS INTEGER) AS point, lo - 3 * bw + i * (hi - lo + 6 * bw) / 99 AS gx, n, bw
+      FROM b, range(100) t(i) WHERE n >= 2 AND bw > 0)
+SELECT g."column", g.level, point, gx AS x,
+       sum(exp(-0.5 * pow((gx - x) / bw, 2))) / (n * bw * sqrt(2 * pi())) AS density
+FROM g JOIN x ON g."column" = x."column" AND g.level = x.level GROUP BY 1, 2, 3, 4, n, bw"""
+
+COLUMN_TYPES_AND_COUNTS_SQL = """
+SELECT CAST(c.ordinal_position AS INTEGER) AS position, c.column_name AS "column",
+       CASE c.data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'INTEGER' THEN 'int' ELSE lower(c.data_type) END AS type, n.non_null
+FROM information_schema.columns c JOIN (""" + " UNION ALL ".join(
+    f"""SELECT '{col}' AS name, count("{col}") AS non_null FROM house_sales""" for col in ALL_COLUMNS) + """) n
+  ON n.name = c.column_name
+WHERE c.table_name = 'house_sales'"""
+
+# Values as written to CSV and read back: text with surrounding white space removed, empty as NULL.
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def csv_text(c: str) -> str:
+    return f"nullif(trim(CAST(\"{c}\" AS VARCHAR), {_WS}), '')"
+
+
+HOUSES_AS_CSV_TEXT_SQL = "SELECT " + ", ".join(f"{csv_text(c)} AS _c{i}" for i, c in enumerate(ALL_COLUMNS)) + \
+    " FROM house_sales"
