@@ -27,16 +27,22 @@ def frequencies(values: DataFrame, x: str, groups: list[str]) -> DataFrame:
 
 def summary(values: DataFrame, x: str, groups: list[str], freq: DataFrame | None = None) -> DataFrame:
     """Per group: n, mean, sample std, min, max, q25 and q75 (interpolated at
-    position (n - 1)p).  Moments and extremes come from one partially
-    aggregated pass over the values; the quartiles from (value, count) pairs,
-    so the percentile state holds distinct values only."""
+    position (n - 1)p), all from (value, count) pairs so the input is scanned
+    once: one aggregation for count, mean, extremes and quartiles (percentile
+    state holds distinct values only), and a second pass over the pairs for the
+    standard deviation from centred squares."""
     freq = frequencies(values, x, groups) if freq is None else freq
-    moments = values.groupBy(*groups).agg(
-        F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"), F.max(x).alias("max"))
-    quart = freq.groupBy(*groups).agg(
+    first = freq.groupBy(*groups).agg(
+        F.sum("w").alias("n"),
+        (F.sum(F.col(x) * F.col("w")) / F.sum("w")).alias("mean"),
+        F.min(x).alias("min"), F.max(x).alias("max"),
         F.percentile(F.col(x), F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("q"))
-    out = moments.join(quart, groups) if groups else moments.crossJoin(quart)
+    spread = freq.join(first.select(*groups, "mean"), groups) if groups else \
+        freq.crossJoin(first.select("mean"))
+    sd = spread.groupBy(*groups).agg(
+        F.sqrt(F.try_divide(F.sum(F.col("w") * F.pow(F.col(x) - F.col("mean"), 2)),
+                            F.sum("w") - 1)).alias("std"))
+    out = first.join(sd, groups) if groups else first.crossJoin(sd)
     return out.select(*groups, "n", "mean", "std", "min", "max",
                       F.col("q")[0].alias("q25"), F.col("q")[1].alias("q75"))
 

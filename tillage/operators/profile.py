@@ -91,40 +91,34 @@ def describe_quartiles(df: DataFrame, columns: list[str], approx: bool = False,
                        accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 
-    Exact quartiles are computed from (value, frequency) pairs: the values are
-    first counted per column with a distributed, partially aggregated
-    ``groupBy``, so the final per-column aggregate holds distinct values only.
-    ``approx=True`` uses ``percentile_approx`` (bounded rank error
-    ``1/accuracy``, constant memory) for data with very many distinct values.
+    Exact: the values are counted per (column, value) with a partially
+    aggregated ``groupBy``; everything else is computed from those pairs (the
+    input is scanned once and the counted pairs are reused): count, mean,
+    extremes and quartiles in one aggregation whose percentile state holds
+    distinct values only, and the standard deviation from centred squares in a
+    second pass over the pairs.  ``approx=True`` uses ``percentile_approx``
+    (rank error at most ``1/accuracy``, constant memory) in a single pass.
     """
     long = numeric_long(df, columns)
     if approx:
-        agg = long.groupBy("column").agg(
+        present = long.groupBy("column").agg(
             F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-            F.min("x").alias("min"),
-            F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("q"),
+            F.min("x").alias("min"), F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("q"),
             F.max("x").alias("max"))
     else:
         freq = long.groupBy("column", "x").agg(F.count(F.lit(1)).alias("w"))
-        agg = freq.groupBy("column").agg(
-            F.sum("w").alias("count"),
-            (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("mean"),
-            F.sqrt(F.try_divide(F.sum(F.col("w") * F.col("x") * F.col("x"))
-                                - F.pow(F.sum(F.col("x") * F.col("w")), 2) / F.sum("w"),
-                                F.sum("w") - 1)).alias("std_raw"),
-            F.min("x").alias("min"),
-            F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w")).alias("q"),
-            F.max("x").alias("max"))
-        # variance from centred moments: a second, exact pass on (value, count)
-        stats = freq.join(agg.select("column", "mean"), "column").groupBy("column").agg(
+        first = freq.groupBy("column").agg(
+            F.sum("w").alias("count"), (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("mean"),
+            F.min("x").alias("min"), F.max("x").alias("max"),
+            F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w")).alias("q"))
+        spread = freq.join(first.select("column", "mean"), "column").groupBy("column").agg(
             F.sqrt(F.try_divide(F.sum(F.col("w") * F.pow(F.col("x") - F.col("mean"), 2)),
                                 F.sum("w") - 1)).alias("std"))
-        agg = agg.join(stats, "column").drop("std_raw")
-    present = agg.select("column", "count", "mean", "std", "min",
-                         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
-                         F.col("q")[2].alias("q75"), "max")
-    spark = df.sparkSession
-    names = spark.createDataFrame([(c,) for c in columns], "column string")
+        present = first.join(spread, "column")
+    present = present.select(
+        "column", "count", "mean", "std", "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
     return names.join(present, "column", "left").select(
         "column", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean", "std", "min", "q25", "q50", "q75", "max")
