@@ -189,20 +189,14 @@ def kde_prebinned(values: DataFrame, x: str, points: int = 100, nodes_per_bandwi
         (F.coalesce(F.col("s"), F.lit(0.0)) / F.lit(n * b * SQRT_2PI)).alias("density"))
 
 
-def _bin(v: Column, lo: float, hi: float, bins: int) -> Column:
-    if hi == lo:
-        return F.lit(0)
-    raw = F.floor(F.lit(float(bins)) * (v - F.lit(lo)) / F.lit(hi - lo)).cast("int")
-    return F.when(v == F.lit(hi), F.lit(bins - 1)).otherwise(F.least(raw, F.lit(bins - 1)))
-
-
 def pair_grid(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
     """Joint bin counts of each pair ``a`` before ``b`` over rows where both
     are present (``bins`` equal-width bins per axis from that axis' extremes
     over those rows), and 1-D counts on the diagonal (``y_bin`` NULL).
 
     Pass one gathers the extremes of every pair in one aggregation; pass two
-    emits one (pair, cell) per row and pair and counts cells."""
+    emits one (pair, cell) per row and pair and counts cells with partial
+    aggregation, so the shuffle carries at most one row per cell per task."""
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
     aggs = []
     for i, c in enumerate(columns):
@@ -212,30 +206,39 @@ def pair_grid(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
         aggs += [F.min(F.when(both, F.col(a))).alias(f"p_alo_{p}"), F.max(F.when(both, F.col(a))).alias(f"p_ahi_{p}"),
                  F.min(F.when(both, F.col(b))).alias(f"p_blo_{p}"), F.max(F.when(both, F.col(b))).alias(f"p_bhi_{p}")]
     ext = df.agg(*aggs).first()
-    # cells are keyed by a small integer per (a, b) pair; names are attached
-    # to the aggregated result only
-    names, cells = [], []
+    # One spec per non-empty pair (diagonal first): axis columns and extremes.
+    specs = []
     for i, c in enumerate(columns):
-        lo, hi = ext[f"d_lo_{i}"], ext[f"d_hi_{i}"]
-        if lo is None:
-            continue
-        names.append((len(names), c, c))
-        cells.append(F.when(F.col(c).isNotNull(), F.struct(
-            F.lit(len(names) - 1).alias("pair"), _bin(F.col(c), float(lo), float(hi), bins).alias("x_bin"),
-            F.lit(None).cast("int").alias("y_bin"))))
+        if ext[f"d_lo_{i}"] is not None:
+            specs.append((c, c, i, -1, float(ext[f"d_lo_{i}"]), float(ext[f"d_hi_{i}"]), 0.0, 0.0))
     for p, (a, b) in enumerate(pairs):
-        if ext[f"p_alo_{p}"] is None:
-            continue
-        names.append((len(names), a, b))
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        cells.append(F.when(both, F.struct(
-            F.lit(len(names) - 1).alias("pair"),
-            _bin(F.col(a), float(ext[f"p_alo_{p}"]), float(ext[f"p_ahi_{p}"]), bins).alias("x_bin"),
-            _bin(F.col(b), float(ext[f"p_blo_{p}"]), float(ext[f"p_bhi_{p}"]), bins).alias("y_bin"))))
+        if ext[f"p_alo_{p}"] is not None:
+            specs.append((a, b, columns.index(a), columns.index(b),
+                          float(ext[f"p_alo_{p}"]), float(ext[f"p_ahi_{p}"]),
+                          float(ext[f"p_blo_{p}"]), float(ext[f"p_bhi_{p}"])))
     spark = df.sparkSession
-    if not cells:
+    if not specs:
         return spark.createDataFrame([], "col_a string, col_b string, x_bin int, y_bin int, n bigint")
-    counts = df.select(F.inline(F.array(*cells))).where(F.col("pair").isNotNull()) \
-        .groupBy("pair", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n"))
-    labels = spark.createDataFrame(names, "pair int, col_a string, col_b string")
+
+    def pick(k: int, cast: str) -> Column:
+        return F.get(F.array(*[F.lit(s[k]).cast(cast) for s in specs]), F.col("pair"))
+
+    # each row meets every pair once: a code-generated explode over pair ids,
+    # with the pair's columns and extremes looked up from literal arrays
+    vals = F.array(*[F.col(c).cast("double") for c in columns])
+    rows = df.select(vals.alias("v"), F.explode(F.sequence(F.lit(0), F.lit(len(specs) - 1))).alias("pair"))
+    a_idx, b_idx = pick(2, "int"), pick(3, "int")
+    x = F.get(F.col("v"), a_idx)
+    y = F.when(b_idx >= 0, F.get(F.col("v"), b_idx))
+
+    def bin_of(v: Column, lo: Column, hi: Column) -> Column:
+        raw = F.floor(F.lit(float(bins)) * (v - lo) / (hi - lo)).cast("int")
+        return F.when(hi == lo, F.lit(0)).when(v == hi, F.lit(bins - 1)).otherwise(F.least(raw, F.lit(bins - 1)))
+
+    cells = rows.where(x.isNotNull() & ((b_idx < 0) | y.isNotNull())).select(
+        "pair", bin_of(x, pick(4, "double"), pick(5, "double")).alias("x_bin"),
+        F.when(b_idx >= 0, bin_of(y, pick(6, "double"), pick(7, "double"))).alias("y_bin"))
+    counts = cells.groupBy("pair", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n"))
+    labels = spark.createDataFrame([(k, s[0], s[1]) for k, s in enumerate(specs)],
+                                   "pair int, col_a string, col_b string")
     return counts.join(F.broadcast(labels), "pair").select("col_a", "col_b", "x_bin", "y_bin", "n")

@@ -80,11 +80,14 @@ def describe_basic(df: DataFrame) -> DataFrame:
 
 
 def numeric_long(df: DataFrame, columns: list[str], parse_text: bool = True) -> DataFrame:
-    """Unpivot ``columns`` to (``column``, ``x``), x a double, missing dropped."""
-    vals = [F.struct(F.lit(c).alias("column"),
-                     (to_number(F.col(c)) if parse_text else F.col(c).cast("double")).alias("x"))
-            for c in columns]
-    return df.select(F.inline(F.array(*vals))).where(F.col("x").isNotNull())
+    """Unpivot ``columns`` to (``column``, ``x``), x a double, missing dropped.
+    A code-generated explode over column positions picks each value from a
+    per-row array."""
+    vals = F.array(*[(to_number(F.col(c)) if parse_text else F.col(c).cast("double")) for c in columns])
+    names = F.array(*[F.lit(c) for c in columns])
+    rows = df.select(vals.alias("v"), F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1))).alias("i"))
+    return rows.select(F.get(names, F.col("i")).alias("column"), F.get(F.col("v"), F.col("i")).alias("x")) \
+        .where(F.col("x").isNotNull())
 
 
 def describe_quartiles(df: DataFrame, columns: list[str], approx: bool = False,
@@ -168,23 +171,29 @@ def pairwise_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFr
     """Pearson correlation of each (``a``, ``b``) pair of double columns over
     the rows where both are present: ``col_a``, ``col_b``, ``corr``.
 
-    Each row is unpivoted into one (pair, x, y) record per pair and one
-    grouped aggregation computes the co-moments, so the work is a single
+    Each row is unpivoted into one (pair, x, y) record per pair (a
+    code-generated explode over pair ids) and one grouped aggregation
+    computes the co-moments, so the work is a single
     code-generated pass however many pairs there are.  ``corr`` is NULL, never
     an error, with fewer than two rows or a constant side; it is exactly 1 on
     the diagonal where defined."""
-    cells = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                      F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-             for a, b in pairs]
-    long = df.select(F.inline(F.array(*cells))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    mom = long.groupBy("col_a", "col_b").agg(
+    cols = sorted({c for pair in pairs for c in pair})
+    vals = F.array(*[F.col(c).cast("double") for c in cols])
+    a_idx = F.array(*[F.lit(cols.index(a)) for a, _ in pairs])
+    b_idx = F.array(*[F.lit(cols.index(b)) for _, b in pairs])
+    rows = df.select(vals.alias("v"), F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair"))
+    long = rows.select("pair", F.get(F.col("v"), F.get(a_idx, F.col("pair"))).alias("x"),
+                       F.get(F.col("v"), F.get(b_idx, F.col("pair"))).alias("y")) \
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    mom = long.groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    wanted = df.sparkSession.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)],
+                                             "pair int, col_a string, col_b string")
     corr = F.when(ok, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0))
                   .otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
-    wanted = df.sparkSession.createDataFrame(list(pairs), "col_a string, col_b string")
-    return wanted.join(mom.select("col_a", "col_b", corr.alias("corr")), ["col_a", "col_b"], "left")
+    return wanted.join(mom, "pair", "left").select("col_a", "col_b", corr.alias("corr"))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
