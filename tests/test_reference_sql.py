@@ -87,6 +87,8 @@ CASES = {
     "group_means": (search.group_means, search_sql.WEEKDAY_MEANS_SQL),
     "group_mean_ci": (search.group_mean_ci, search_sql.WEEKDAY_MEAN_INTERVALS_SQL),
     "acf": (search.acf, search_sql.AUTOCORRELATION_SQL),
+    "ar_fit": (search.ar_fit, search_sql.AR_FITS_SQL),
+    "search_series_summary": (search.search_series_summary, search_sql.SERIES_SUMMARY_SQL),
 }
 
 # Densities are tiny numbers (1e-10 .. 1e-6): compare relative to the peak.

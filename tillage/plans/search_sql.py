@@ -47,3 +47,65 @@ SELECT country, lag, acf,
             OVER (PARTITION BY country ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / n) END
        AS band
 FROM r"""
+
+
+def _det3(m) -> str:
+    (a, b, c), (d, e, f), (g, h, i) = m
+    return f"(({a})*(({e})*({i})-({f})*({h})) - ({b})*(({d})*({i})-({f})*({g})) + ({c})*(({d})*({h})-({e})*({g})))"
+
+
+def _ar_order(p: int) -> str:
+    """AR(p) by least squares of x_t on 1, x_{t-1}..x_{t-p} per series, from
+    centred sums over the fitting rows, solved by Cramer's rule."""
+    xs = [f"x{k}" for k in range(1, p + 1)]
+    s = {(i, j): f"s{i}{j}" for i in range(1, p + 1) for j in range(1, p + 1)}
+    sums = ", ".join(f"sum((x{i} - m{i}) * (x{j} - m{j})) AS s{i}{j}"
+                     for i in range(1, p + 1) for j in range(i, p + 1))
+    sy = ", ".join(f"sum((x{i} - m{i}) * (y - my)) AS s{i}y" for i in range(1, p + 1))
+    sym = {k: v if k[0] <= k[1] else s[(k[1], k[0])] for k, v in s.items()}
+    mat = [[sym[(i, j)] for j in range(1, p + 1)] for i in range(1, p + 1)]
+    if p == 2:
+        det = f"({mat[0][0]} * {mat[1][1]} - {mat[0][1]} * {mat[1][0]})"
+        b = [f"(s1y * {mat[1][1]} - {mat[0][1]} * s2y) / {det}", f"({mat[0][0]} * s2y - {mat[1][0]} * s1y) / {det}"]
+    else:
+        det = _det3(mat)
+        b = []
+        for k in range(3):
+            rep = [[f"s{i + 1}y" if j == k else mat[i][j] for j in range(3)] for i in range(3)]
+            b.append(f"{_det3(rep)} / {det}")
+    phis = ", ".join(f"{b[k]} AS phi{k + 1}" for k in range(p))
+    means = ", ".join(f"avg(x{k}) AS m{k}" for k in range(1, p + 1))
+    fitted = " + ".join(f"phi{k} * x{k}" for k in range(1, p + 1))
+    phi_sum = " + ".join(f"phi{k}" for k in range(1, p + 1))
+    nulls = "" if p == 3 else ", NULL::DOUBLE AS phi3"
+    return f"""
+f{p} AS (SELECT * FROM lagged WHERE x{p} IS NOT NULL),
+mm{p} AS (SELECT country, avg(y) AS my, {means} FROM f{p} GROUP BY country),
+ss{p} AS (SELECT country, any_value(n) AS n, {sums}, {sy} FROM f{p} JOIN mm{p} USING (country) GROUP BY country),
+bb{p} AS (SELECT country, n, {det} AS det, {phis} FROM ss{p} WHERE n - {p} > {p + 1}),
+cc{p} AS (SELECT bb{p}.*, my - ({" + ".join(f"phi{k} * m{k}" for k in range(1, p + 1))}) AS c
+          FROM bb{p} JOIN mm{p} USING (country) WHERE det <> 0),
+ar{p} AS (SELECT cc{p}.country, {p} AS p, c AS const, {", ".join(f"phi{k}" for k in range(1, p + 1))}{nulls},
+                 CASE WHEN 1 - ({phi_sum}) <> 0 THEN c / (1 - ({phi_sum})) END AS mean,
+                 sum(pow(y - (c + {fitted}), 2)) / (any_value(cc{p}.n) - {p}) AS sigma2
+          FROM cc{p} JOIN f{p} USING (country)
+          GROUP BY cc{p}.country, c, {", ".join(f"phi{k}" for k in range(1, p + 1))})"""
+
+
+AR_LAGS = f"""{SERIES},
+lagged AS (SELECT country, queries AS y, lag(queries, 1) OVER w AS x1, lag(queries, 2) OVER w AS x2,
+                  lag(queries, 3) OVER w AS x3, count(*) OVER (PARTITION BY country) AS n
+           FROM series WINDOW w AS (PARTITION BY country ORDER BY day))"""
+
+AR_FITS_SQL = f"""WITH {AR_LAGS}, {_ar_order(2)}, {_ar_order(3)}
+SELECT country, CAST(p AS INTEGER) AS p, const, phi1, phi2, phi3, mean, sigma2 FROM ar2
+UNION ALL SELECT country, CAST(p AS INTEGER), const, phi1, phi2, phi3, mean, sigma2 FROM ar3"""
+
+SERIES_SUMMARY_SQL = f"""WITH {AR_LAGS}, {_ar_order(2)},
+base AS (SELECT country, count(*) AS days, avg(queries) AS mean,
+                avg(queries) FILTER (WHERE isodow(day) >= 6) AS we, avg(queries) FILTER (WHERE isodow(day) < 6) AS wd
+         FROM series GROUP BY country),
+acf AS (SELECT * FROM ({AUTOCORRELATION_SQL}) a)
+SELECT b.country, b.days, b.mean, CASE WHEN b.wd <> 0 THEN b.we / b.wd END AS weekend_lift,
+       a.acf AS acf1, r.const, r.phi1, r.phi2
+FROM base b LEFT JOIN acf a ON a.country = b.country AND a.lag = 1 LEFT JOIN ar2 r ON r.country = b.country"""
