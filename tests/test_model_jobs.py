@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tillage.functions import distributions as dist
 from tillage.plans import airport
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    """The regular tables and the small copy with nulls and repeated rows."""
+    if request.param == "odd":
+        return os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="module")
 def model(spark, sf001):
     table = airport.model_table(spark, sf001).toPandas().sort_values("day")

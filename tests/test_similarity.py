@@ -3,10 +3,14 @@ pairs would."""
 
 from __future__ import annotations
 
+import os
 from difflib import SequenceMatcher
 from itertools import combinations
 
+import pytest
+
 from tests.compare import assert_same_rows, spark_rows
+from tests.conftest import data_dir
 from tillage.operators import similarity
 from tillage.plans import houses
 
@@ -20,9 +24,11 @@ def brute_force(values, t=0.85):
     return out
 
 
-def test_towns_equal_brute_force(spark, sf001):
-    got = spark_rows(houses.similar_values(spark, sf001))
-    towns = [r.town for r in houses.houses(spark, sf001).select("town").distinct().collect()]
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_towns_equal_brute_force(spark, scale):
+    folder = data_dir(scale) if scale != "odd" else os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
+    got = spark_rows(houses.similar_values(spark, folder))
+    towns = [r.town for r in houses.houses(spark, folder).select("town").distinct().collect()]
     assert_same_rows(got, brute_force(towns), rel=1e-12)
     assert got
 
