@@ -88,6 +88,7 @@ CASES = {
     "group_mean_ci": (search.group_mean_ci, search_sql.WEEKDAY_MEAN_INTERVALS_SQL),
     "acf": (search.acf, search_sql.AUTOCORRELATION_SQL),
     "ar_fit": (search.ar_fit, search_sql.AR_FITS_SQL),
+    "pacf": (search.pacf, search_sql.PARTIAL_AUTOCORRELATION_SQL),
     "search_series_summary": (search.search_series_summary, search_sql.SERIES_SUMMARY_SQL),
 }
 

@@ -109,3 +109,21 @@ acf AS (SELECT * FROM ({AUTOCORRELATION_SQL}) a)
 SELECT b.country, b.days, b.mean, CASE WHEN b.wd <> 0 THEN b.we / b.wd END AS weekend_lift,
        a.acf AS acf1, r.const, r.phi1, r.phi2
 FROM base b LEFT JOIN acf a ON a.country = b.country AND a.lag = 1 LEFT JOIN ar2 r ON r.country = b.country"""
+
+# Partial autocorrelation: Durbin-Levinson recursion over each series'
+# autocorrelations r_0..r_K (list position k + 1 holds r_k).
+PARTIAL_AUTOCORRELATION_SQL = f"""
+WITH RECURSIVE a AS (SELECT * FROM ({AUTOCORRELATION_SQL}) t),
+r AS (SELECT country, list(acf ORDER BY lag) AS rl, max(lag) AS kmax FROM a GROUP BY country),
+n AS (SELECT country, count(*) AS n FROM (SELECT DISTINCT country, day FROM ({SERIES_VALUES_SQL}) s) d GROUP BY country),
+dl(country, k, kmax, rl, phi, pkk) AS (
+  SELECT country, 1, kmax, rl, [rl[2]], rl[2] FROM r WHERE kmax >= 1
+  UNION ALL
+  SELECT country, k + 1, kmax, rl,
+         list_concat(list_transform(range(1, k + 1), lambda j: phi[j] - pk * phi[k + 1 - j]), [pk]), pk
+  FROM (SELECT *, (rl[k + 2] - list_sum(list_transform(range(1, k + 1), lambda j: phi[j] * rl[k + 2 - j])))
+                  / (1 - list_sum(list_transform(range(1, k + 1), lambda j: phi[j] * rl[j + 1]))) AS pk
+        FROM dl WHERE k < kmax) step)
+SELECT country, 0 AS lag, 1.0 AS pacf, 0.0 AS band FROM r
+UNION ALL
+SELECT dl.country, CAST(k AS INTEGER), pkk, 1.96 / sqrt(n.n) FROM dl JOIN n USING (country)"""
