@@ -46,3 +46,18 @@ def test_odd_strings_equal_brute_force(spark):
 def test_plan_has_no_cartesian_product(spark, sf001):
     plan = houses.similar_values(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+# small alphabets make near-duplicates (and exact repeats) likely
+_words = st.text(alphabet="abcdeé ", min_size=0, max_size=12)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_words, min_size=0, max_size=25), st.sampled_from([0.6, 0.75, 0.85]))
+def test_prefix_filtered_join_equals_brute_force(spark, values, threshold):
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v string")
+    got = spark_rows(similarity.similar_values(df, "v", threshold))
+    assert_same_rows(got, brute_force(values, threshold), rel=1e-12)
