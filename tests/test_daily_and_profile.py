@@ -173,3 +173,24 @@ def test_price_kde_by_category_matches_per_group_kde(spark, sf001):
                         .drop("column"))
     single = spark_rows(houses.kde_by_group(spark, sf001))
     assert_same_rows(allcat, single, rel=1e-9, abs_=1e-15)
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+_day = st.one_of(st.none(), st.integers(0, 6).map(lambda k: dt.date(2013, 1, 1) + dt.timedelta(days=k)))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(_day, _day), max_size=40))
+def test_net_flow_matches_pandas(spark, rows):
+    df = spark.createDataFrame(rows, "e date, x date")
+    got = {r.day: (r.entries, r.exits, r.cars) for r in daily.net_flow(df, F.col("e"), F.col("x")).collect()}
+    entries = pd.Series([e for e, _ in rows if e is not None], dtype=object).value_counts()
+    exits = pd.Series([x for _, x in rows if x is not None], dtype=object).value_counts()
+    days = set(entries.index) | set(exits.index)
+    expected = {}
+    for d in days:
+        en, ex = int(entries.get(d, 0)), int(exits.get(d, 0))
+        expected[d] = (en, ex, en - ex if en > 0 and ex > 0 else None)
+    assert got == expected
