@@ -23,6 +23,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillage.functions import distributions as dist
 from tillage.functions import parse
 from tillage.functions.split import holdout_flag
 from tillage.operators import cleaning, daily, profile, regression
@@ -409,12 +410,11 @@ def anova_nested(spark: SparkSession, folder: str) -> DataFrame:
     df_diff = big.k - small.k
     ss_diff = small.rss - big.rss
     f = (ss_diff / df_diff) / (big.rss / big.df_resid)
-    from tillage.functions.distributions import f_upper_tail
     return _one_row(spark, "model int, df_resid bigint, ssr double, df_diff bigint, ss_diff double, "
                            "F double, p double",
                     [(1, small.df_resid, small.rss, None, None, None, None),
                      (2, big.df_resid, big.rss, df_diff, ss_diff, _num(f),
-                      _num(f_upper_tail(f, df_diff, big.df_resid)))])
+                      _num(dist.f_upper_tail(f, df_diff, big.df_resid)))])
 
 
 def aic_comparison(spark: SparkSession, folder: str) -> DataFrame:
