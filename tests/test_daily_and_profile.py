@@ -194,3 +194,17 @@ def test_net_flow_matches_pandas(spark, rows):
         en, ex = int(entries.get(d, 0)), int(exits.get(d, 0))
         expected[d] = (en, ex, en - ex if en > 0 and ex > 0 else None)
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_grouped_prebinned_kde_is_close_to_exact(spark, scale):
+    import os
+    from tests.conftest import data_dir
+    folder = data_dir(scale) if scale != "odd" else os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
+    exact = houses.kde_by_group(spark, folder).toPandas()
+    approx = houses.kde_by_group_prebinned(spark, folder).toPandas()
+    both = exact.merge(approx, on=["property_type", "point"], suffixes=("_e", "_a"))
+    assert len(both) == len(exact) == len(approx)
+    assert np.allclose(both.x_e, both.x_a, rtol=1e-12)
+    for _, part in both.groupby("property_type"):
+        assert (part.density_e - part.density_a).abs().max() <= 0.01 * part.density_e.max()

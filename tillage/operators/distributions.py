@@ -242,3 +242,36 @@ def pair_grid(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
     labels = spark.createDataFrame([(k, s[0], s[1]) for k, s in enumerate(specs)],
                                    "pair int, col_a string, col_b string")
     return counts.join(F.broadcast(labels), "pair").select("col_a", "col_b", "x_bin", "y_bin", "n")
+
+
+def kde_prebinned_by_group(values: DataFrame, x: str, groups: list[str], points: int = 100,
+                           nodes_per_bandwidth: int = 25, reach: float = 8.0) -> DataFrame:
+    """:func:`kde_prebinned` for every group at once, each group on the exact
+    grid of :func:`kde` (own n, bandwidth and range).  The per-group rules are
+    a small table joined on the group key; values are linearly binned onto
+    each group's mesh and summed with partial aggregation, so a hot group costs
+    its non-empty mesh nodes, not its rows."""
+    params = _grid_params(summary(values, x, groups), points) \
+        .withColumn("delta", F.col("b") / F.lit(float(nodes_per_bandwidth))) \
+        .select(*groups, "n", "b", "g0", "step", "min", "delta")
+    pos = (F.col(x) - F.col("min")) / F.col("delta")
+    left = F.floor(pos)
+    frac = pos - left
+    nodes = values.join(params.select(*groups, "min", "delta"), groups).select(*groups, F.inline(F.array(
+        F.struct(left.alias("node"), (1 - frac).alias("w")),
+        F.struct((left + 1).alias("node"), frac.alias("w"))))).where(F.col("w") > 0) \
+        .groupBy(*groups, "node").agg(F.sum("w").alias("w"))
+    node_x = F.col("min") + F.col("node") * F.col("delta")
+    first = F.greatest(F.ceil((node_x - F.lit(reach) * F.col("b") - F.col("g0")) / F.col("step")), F.lit(0))
+    last = F.least(F.floor((node_x + F.lit(reach) * F.col("b") - F.col("g0")) / F.col("step")), F.lit(points - 1))
+    spread = nodes.join(params, groups).where(first <= last).select(
+        *groups, node_x.alias("nx"), "w", "b", "g0", "step",
+        F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"))
+    z = (F.col("g0") + F.col("point") * F.col("step") - F.col("nx")) / F.col("b")
+    dens = spread.groupBy(*groups, "point").agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("s"))
+    grid = params.select(*groups, "n", "b", "g0", "step",
+                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    return grid.join(dens, groups + ["point"], "left").select(
+        *groups, F.col("point").cast("int").alias("point"),
+        (F.col("g0") + F.col("point") * F.col("step")).alias("x"),
+        (F.coalesce(F.col("s"), F.lit(0.0)) / (F.col("n") * F.col("b") * F.lit(SQRT_2PI))).alias("density"))

@@ -201,6 +201,14 @@ def price_kde_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.kde(values, "x", ["column", "level"])
 
 
+def kde_by_group_prebinned(spark: SparkSession, folder: str) -> DataFrame:
+    """Kernel density of house prices per property type on each type's exact
+    grid, from linearly binned values (bounded small error; work grows with
+    the non-empty mesh nodes, not with the rows of a large type)."""
+    values = _prices(spark, folder, "property_type").where(F.col("property_type").isNotNull())
+    return distributions.kde_prebinned_by_group(values, "x", ["property_type"])
+
+
 def kde_prebinned(spark: SparkSession, folder: str) -> DataFrame:
     """Kernel density of house prices on the exact grid from linearly binned
     values (bounded small error, work independent of the row count)."""
