@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A decimal number in plain or exponent notation, optional sign.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The characters such a number can start with.
+NUMBER_STARTS = list("0123456789+-.")
 
 # Two-digit years below this pivot are 20yy, the rest 19yy.
 TWO_DIGIT_YEAR_PIVOT = 69
@@ -35,7 +37,9 @@ def to_number(c) -> Column:
     """Text that, trimmed, is a decimal number becomes a double; anything
     else (``317,500``, ``POA``, ``n/a``, ``three``) and NULL give NULL."""
     t = strip(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    # a cheap first-character test spares the regex on ordinary text
+    first = F.substring(t, 1, 1)
+    return F.when(first.isin(*NUMBER_STARTS) & t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def to_interest(c) -> Column:
