@@ -126,3 +126,18 @@ def test_strict_date_parse_fails_on_bad_text(spark):
     df = spark.createDataFrame([("31/02/2013",)], "d string")
     with pytest.raises(Exception):
         df.select(parse.dmy_date_strict("d")).collect()
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+_vals = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "A", "b ", ""]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_vals, max_size=20),
+       st.dictionaries(st.sampled_from(["a", "b", "c", "A", ""]), st.sampled_from(["a", "b", "x"]), max_size=4))
+def test_replace_values_matches_a_dictionary_lookup(spark, values, mapping):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, v string")
+    got = [r.v for r in cleaning.replace_values(df, "v", mapping).orderBy("k").collect()]
+    assert got == [mapping.get(v, v) if v is not None else None for v in values]
