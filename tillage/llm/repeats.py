@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillage.llm.expressions import require, words
+from tillage.llm.storage import stored
 from tillage.llm.wordhash import mix, text_chunks, word_bounds, word_hashes
-from tillage.session import checkpoint
 from tillage.sources.tables import read_table
 
 ROUNDS = 3
@@ -226,11 +226,11 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", widt
         F.min("doc").alias("earliest"), F.max("doc").alias("latest"),
         (F.min("whole") != F.max("whole")).alias("differs"))
         .where("latest > earliest").drop("latest"))
-    suspects = checkpoint(found.select("symbol", "doc", "first", "windows").join(shared, "symbol")
+    suspects = stored(found.select("symbol", "doc", "first", "windows").join(shared, "symbol")
                           .where("differs or doc > earliest").select("doc", "first", "windows", "differs"))
 
     asked = suspects.where("differs").groupBy("doc").agg(F.collect_list(F.struct("first", "windows")).alias("asked"))
-    windows = checkpoint(plain.join(asked, "doc").mapInArrow(rims, "window long, doc long, first int"))
+    windows = stored(plain.join(asked, "doc").mapInArrow(rims, "window long, doc long, first int"))
     earliest = (windows.groupBy("window").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
                 .where("latest > earliest").drop("latest"))
     seen = (windows.join(earliest, "window").where("doc > earliest").select("doc", "first", F.lit(1).alias("windows"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillage.llm.expressions import require
-from tillage.session import checkpoint
+from tillage.llm.storage import stored
 from tillage.sources.tables import read_table
 
 
@@ -66,7 +66,7 @@ def interleaved_shards(docs: DataFrame, shards: int, id: str = "doc_id", source:
               # Each source starts at a place of its own, so that many tiny sources don't meet in one shard.
               .withColumn("phase", F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(1 << 30)) / float(1 << 30))
               .withColumn("fraction", (F.col("rank") + F.col("before") - 1 + F.col("phase")) / F.col("of")))
-    ranked = checkpoint(ranked.select(
+    ranked = stored(ranked.select(
         "row", "u", "tie", "fraction", F.floor(F.col("fraction") * buckets).alias("part")))
 
     parts = _offsets(ranked.withColumn("all", F.lit(0)), ["all"], "part").select("part", "before")

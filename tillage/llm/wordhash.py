@@ -13,7 +13,7 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: A random number for each byte value at each place modulo 64, drawn from a fixed seed.
 _TABLE = np.random.Generator(np.random.PCG64(20_24)).integers(0, 2**64, (64, 256), np.uint64).ravel()
-_BLOCK = 1 << 21
+_BLOCK = 1 << 18
 
 
 def mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
@@ -26,9 +26,10 @@ def mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
     return x
 
 
-def text_chunks(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array, most_bytes: int = 1 << 19) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of consecutive rows with at most ``most_bytes``
-    of text together, or a single longer text.  NULL counts as empty."""
+    of text together, or a single longer text.  NULL counts as empty.  Chunks this small
+    keep the arrays made from them in the processor's cache."""
     texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
