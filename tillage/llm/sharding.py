@@ -13,26 +13,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillage.llm.expressions import require
+from tillage.llm.ranking import numbered
 from tillage.llm.storage import stored
 from tillage.sources.tables import read_table
 
 
-def _offsets(df: DataFrame, keys: list[str], bucket: str) -> DataFrame:
-    """Per key and bucket: rows in earlier buckets (``before``) and in all (``of``)."""
-    counts = df.groupBy(*keys, bucket).agg(F.count("*").alias("n"))
-    whole = Window.partitionBy(*keys)
-    return counts.select(
-        *keys, bucket,
-        (F.sum("n").over(whole.orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"))
-        .alias("before"),
-        F.sum("n").over(whole).alias("of"))
-
-
 def _fingerprint(df: DataFrame) -> Column:
     """A hash of the whole row, to settle ties the same way on every run."""
     plain = [F.col(f"`{f.name}`") for f in df.schema.fields if "map<" not in f.dataType.simpleString()
@@ -60,22 +50,17 @@ def interleaved_shards(docs: DataFrame, shards: int, id: str = "doc_id", source:
         F.struct("*").alias("row"), F.struct(F.col(source)).alias("stratum"),
         F.xxhash64(F.lit(seed), F.col(id)).alias("u"), _fingerprint(docs).alias("tie"))
     shuffled = shuffled.withColumn("bucket", F.pmod("u", F.lit(buckets)))
-    order = Window.partitionBy("stratum", "bucket").orderBy("u", "tie")
-    ranked = (shuffled.withColumn("rank", F.row_number().over(order))
-              .join(_offsets(shuffled, ["stratum"], "bucket"), ["stratum", "bucket"])
+    ranked = (numbered(shuffled, ["stratum"], "bucket", ["u", "tie"])
               # Each source starts at a place of its own, so that many tiny sources don't meet in one shard.
               .withColumn("phase", F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(1 << 30)) / float(1 << 30))
-              .withColumn("fraction", (F.col("rank") + F.col("before") - 1 + F.col("phase")) / F.col("of")))
+              .withColumn("fraction", (F.col("number") + F.col("phase")) / F.col("of")))
     ranked = stored(ranked.select(
-        "row", "u", "tie", "fraction", F.floor(F.col("fraction") * buckets).alias("part")))
+        "row", "u", "tie", "fraction", F.floor(F.col("fraction") * buckets).alias("part"), F.lit(0).alias("all")))
 
-    parts = _offsets(ranked.withColumn("all", F.lit(0)), ["all"], "part").select("part", "before")
-    order = Window.partitionBy("part").orderBy("fraction", "u", "tie")
-    placed = (ranked.withColumn("rank", F.row_number().over(order)).join(parts, "part")
-              .withColumn("place", F.col("rank") + F.col("before") - 1)
-              .withColumn("shard", F.expr(f"place * {shards} div {max(rows, 1)}")))
+    placed = (numbered(ranked, ["all"], "part", ["fraction", "u", "tie"])
+              .withColumn("shard", F.expr(f"number * {shards} div {max(rows, 1)}")))
     first = F.expr(f"(shard * {rows} + {shards - 1}) div {shards}")
-    return placed.select("row.*", F.col("shard").cast("int").alias("shard"), (F.col("place") - first).alias("slot"))
+    return placed.select("row.*", F.col("shard").cast("int").alias("shard"), (F.col("number") - first).alias("slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
