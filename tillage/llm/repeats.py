@@ -222,7 +222,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", widt
             yield from _rims(b.column("doc"), b.column("text"), b.column("asked"), width)
 
     found = plain.mapInArrow(units, "symbol long, whole long, doc long, first int, windows int")
-    shared = (found.groupBy("symbol").agg(
+    # Stored, so that the joins read two plain shuffles, which Spark splits where one key is frequent.
+    shared = stored(found.groupBy("symbol").agg(
         F.min("doc").alias("earliest"), F.max("doc").alias("latest"),
         (F.min("whole") != F.max("whole")).alias("differs"))
         .where("latest > earliest").drop("latest"))
@@ -231,7 +232,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", widt
 
     asked = suspects.where("differs").groupBy("doc").agg(F.collect_list(F.struct("first", "windows")).alias("asked"))
     windows = stored(plain.join(asked, "doc").mapInArrow(rims, "window long, doc long, first int"))
-    earliest = (windows.groupBy("window").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
+    earliest = stored(windows.groupBy("window").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
                 .where("latest > earliest").drop("latest"))
     seen = (windows.join(earliest, "window").where("doc > earliest").select("doc", "first", F.lit(1).alias("windows"))
             .unionByName(suspects.where("not differs").drop("differs")))
