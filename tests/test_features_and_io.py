@@ -19,14 +19,14 @@ from tillage.sources import csv
 def test_frequency_index_and_one_hot_example(spark):
     df = spark.createDataFrame([(1, "b"), (2, "b"), (3, "c"), (4, "a"), (5, None)], "k int, v string")
     model = features.fit_indexers(df, ["v"])
-    assert features.levels(model) == {"v": ["b", "a", "c"]}
-    out = features.apply_indexers(model, df)
+    assert [r.label for r in model.orderBy("label_index").collect()] == ["b", "a", "c"]
+    out = features.apply_indexers(model, df, ["v"], encoded=True)
+    assert [r.v_encoded for r in out.where("k = 4").collect()] == [[0.0, 1.0]]
     got = {r.k: (r.v_indexed, r.enc) for r in out.select(
         "k", "v_indexed", features.one_hot(F.col("v_indexed"), 3).alias("enc")).collect()}
     assert got == {1: (0.0, [1.0, 0.0]), 2: (0.0, [1.0, 0.0]), 3: (2.0, [0.0, 0.0]),
                    4: (1.0, [0.0, 1.0]), 5: (None, None)}
-    with pytest.raises(ValueError):
-        features.one_hot(F.col("v_indexed"), 1)
+    assert out.where("k = 1").select(features.one_hot(F.col("v_indexed"), 1)).first()[0] == []
 
 
 def test_stored_indexers_reproduce_and_refuse_overwrite(spark):
@@ -37,24 +37,24 @@ def test_stored_indexers_reproduce_and_refuse_overwrite(spark):
     with pytest.raises(Exception):
         features.save_indexers(model, path)
     new = spark.createDataFrame([("z",), ("w",), (None,)], "v string")
-    a = spark_rows(features.apply_indexers(model, new))
-    b = spark_rows(features.apply_indexers(features.load_indexers(path), new))
+    a = spark_rows(features.apply_indexers(model, new, ["v"]))
+    b = spark_rows(features.apply_indexers(features.load_indexers(spark, path), new, ["v"]))
     assert a == b == [["z", 2.0], ["w", None], [None, None]]
-    assert spark_rows(features.stored_levels(spark, path)) == [["v", 0, "y"], ["v", 1, "x"], ["v", 2, "z"]]
+    assert spark_rows(features.load_indexers(spark, path).orderBy("label_index").drop("levels")) == [["v", 0, "y"], ["v", 1, "x"], ["v", 2, "z"]]
 
 
 def test_encode_with_stored_equals_direct_application(spark, sf001):
     got = spark_rows(houses.houses_encode_with_stored(spark, sf001))
     df = houses.houses(spark, sf001).select("_c0", "property_type", "town")
     model = features.fit_indexers(df.where(F.col("_c0") % 2 == 0), ["property_type", "town"])
-    direct = spark_rows(features.apply_indexers(model, df.where(F.col("_c0") % 2 == 1)).select(
+    direct = spark_rows(features.apply_indexers(model, df.where(F.col("_c0") % 2 == 1), ["property_type", "town"]).select(
         "_c0", "property_type", "town", "property_type_indexed", "town_indexed"))
     assert_same_rows(got, direct)
 
 
 def test_scaling_without_centring(spark):
     df = spark.createDataFrame([(1, [1.0, 5.0]), (2, [2.0, 5.0]), (3, [3.0, 5.0])], "k int, f array<double>")
-    out, scales = features.scale_features(df, "f", ["k"])
+    out, scales = features.scale_features(df, "f", 2, ["k"])
     assert scales == [1.0, 0.0]
     assert [r.features_scaled for r in out.orderBy("k").collect()] == [[1.0, 0.0], [2.0, 0.0], [3.0, 0.0]]
 

@@ -51,7 +51,8 @@ def to_interest(c) -> Column:
 def dmy_date(c) -> Column:
     """``dd/mm/yyyy`` text (leading zeros optional) to a date; NULL when it
     does not parse."""
-    return F.try_to_date(_col(c), "d/M/yyyy")
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(c, "d/M/yyyy"))
 
 
 def dmy_date_strict(c) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character that is not a letter, a digit or white space (Unicode classes).
-PUNCTUATION = r"(?U)[^\p{L}\p{N}\s]"
+PUNCTUATION = r"(?U)[^\p{L}\p{Nd}\s]"
 
 
 def simplify_text(c) -> Column:

@@ -4,16 +4,15 @@ Two passes each.  The first computes a few parameters per group (count,
 extremes, quartiles, bandwidth); the second assigns each value to a bin or
 spreads it over the evaluation grid and sums per cell.  The second pass runs
 with partial aggregation, so its shuffle carries one row per cell per task,
-whatever the number of rows.  Quartiles are exact: values are first counted
-per (group, value) in a distributed aggregation and the final percentile works
-on those (value, count) pairs.
+whatever the number of rows.  Quartiles are exact, yet no task gathers the values
+of a whole group.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -25,26 +24,53 @@ def frequencies(values: DataFrame, x: str, groups: list[str]) -> DataFrame:
     return values.groupBy(*groups, x).agg(F.count(F.lit(1)).alias("w"))
 
 
-def summary(values: DataFrame, x: str, groups: list[str], freq: DataFrame | None = None) -> DataFrame:
-    """Per group: n, mean, sample std, min, max, q25 and q75 (interpolated at
-    position (n - 1)p), all from (value, count) pairs so the input is scanned
-    once: one aggregation for count, mean, extremes and quartiles (percentile
-    state holds distinct values only), and a second pass over the pairs for the
-    standard deviation from centred squares."""
+def quantiles(values: DataFrame, freq: DataFrame, x: str, groups: list[str], shares: list[float],
+              accuracy: int = 10000) -> DataFrame:
+    """Per group: ``q``, the exact quantiles interpolated at position (n - 1)p for each
+    p of ``shares``; ``freq`` holds the :func:`frequencies` of ``values``.
+
+    Approximate percentiles, whose rank error is at most n / ``accuracy``, bound each
+    quantile from both sides.  All values below the bounds are summed up before they are
+    shuffled, and only the few between them are put in order, so no task holds the values
+    of a whole column or group."""
+    sides = [min(1.0, max(0.0, p + side)) for p in shares for side in (-2.0 / accuracy, 2.0 / accuracy)]
+    rough = values.groupBy(*groups).agg(F.count(x).alias("_n"), F.percentile_approx(x, sides, accuracy).alias("_b"))
+    wanted = rough.select(*groups, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_share"), ((F.col("_n") - 1) * F.lit(p)).alias("_pos"),
+                 F.col("_b")[2 * i].alias("_low"), F.col("_b")[2 * i + 1].alias("_high"))
+        for i, p in enumerate(shares)])))
+    both = freq.join(wanted, groups) if groups else freq.crossJoin(wanted)
+    near = (both.where(F.col(x) <= F.col("_high"))
+            .groupBy(*groups, "_share", "_pos", F.when(F.col(x) >= F.col("_low"), F.col(x)).alias("_v"))
+            .agg(F.sum("w").alias("_w")))
+    upto = F.sum("_w").over(Window.partitionBy(*groups, "_share").orderBy(F.asc_nulls_first("_v")))
+    at = F.floor("_pos")
+    found = near.withColumn("_upto", upto).groupBy(*groups, "_share", "_pos").agg(
+        F.min(F.when(F.col("_upto") > at, F.col("_v"))).alias("_a"),
+        F.min(F.when(F.col("_upto") > at + 1, F.col("_v"))).alias("_c"))
+    value = F.col("_a") + (F.col("_pos") - at) * (F.coalesce("_c", "_a") - F.col("_a"))
+    return found.groupBy(*groups).agg(F.sort_array(F.collect_list(F.struct("_share", value.alias("v")))).alias("q")) \
+        .withColumn("q", F.col("q.v"))
+
+
+def summary(values: DataFrame, x: str, groups: list[str], freq: DataFrame | None = None,
+            shares: tuple[float, ...] = (0.25, 0.75)) -> DataFrame:
+    """Per group: n, mean, sample std, min, max and the quantiles at ``shares`` (``q``;
+    by default also as ``q25`` and ``q75``).  The standard deviation comes from centred
+    squares in a second pass over the counted values."""
     freq = frequencies(values, x, groups) if freq is None else freq
     first = freq.groupBy(*groups).agg(
-        F.sum("w").alias("n"),
-        (F.sum(F.col(x) * F.col("w")) / F.sum("w")).alias("mean"),
-        F.min(x).alias("min"), F.max(x).alias("max"),
-        F.percentile(F.col(x), F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("q"))
-    spread = freq.join(first.select(*groups, "mean"), groups) if groups else \
-        freq.crossJoin(first.select("mean"))
-    sd = spread.groupBy(*groups).agg(
-        F.sqrt(F.try_divide(F.sum(F.col("w") * F.pow(F.col(x) - F.col("mean"), 2)),
-                            F.sum("w") - 1)).alias("std"))
-    out = first.join(sd, groups) if groups else first.crossJoin(sd)
-    return out.select(*groups, "n", "mean", "std", "min", "max",
-                      F.col("q")[0].alias("q25"), F.col("q")[1].alias("q75"))
+        F.sum("w").alias("n"), (F.sum(F.col(x) * F.col("w")) / F.sum("w")).alias("mean"),
+        F.min(x).alias("min"), F.max(x).alias("max"))
+
+    def joined(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.join(b, groups) if groups else a.crossJoin(b)
+
+    sd = joined(freq, first.select(*groups, "mean")).groupBy(*groups).agg(
+        F.sqrt(F.try_divide(F.sum(F.col("w") * F.pow(F.col(x) - F.col("mean"), 2)), F.sum("w") - 1)).alias("std"))
+    out = joined(joined(first, sd), quantiles(values, freq, x, groups, list(shares)))
+    return out.select(*groups, "n", "mean", "std", "min", "max", "q",
+                      F.col("q")[0].alias("q25"), F.col("q")[len(shares) - 1].alias("q75"))
 
 
 def bandwidth(n: Column, std: Column, q25: Column, q75: Column) -> Column:
@@ -86,7 +112,8 @@ def histogram_by_group(values: DataFrame, x: str, groups: list[str], max_bins: i
     count (Freedman-Diaconis rule), range and width.  The per-group rules are
     a small table computed and joined on the executors; values are binned and
     counted with partial aggregation; every bin of every group is emitted."""
-    stats = summary(values, x, groups)
+    freq = frequencies(values, x, groups)
+    stats = summary(values, x, groups, freq)
     n = F.col("n").cast("double")
     h = F.lit(2.0) * (F.col("q75") - F.col("q25")) * F.pow(n, F.lit(-1.0 / 3.0))
     raw = F.when(h > 0, F.ceil((F.col("max") - F.col("min")) / h)).otherwise(F.floor(F.sqrt(n)))
@@ -96,8 +123,8 @@ def histogram_by_group(values: DataFrame, x: str, groups: list[str], max_bins: i
         .withColumn("width", (F.col("max") - F.col("min")) / F.col("bins"))
     b = F.when(F.col("width") > 0, F.least(F.floor((F.col(x) - F.col("min")) / F.col("width")).cast("int") + 1,
                                            F.col("bins"))).otherwise(F.lit(1))
-    counts = values.join(rules, groups).select(*groups, b.alias("bin")) \
-        .groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = freq.join(rules, groups).select(*groups, b.alias("bin"), "w") \
+        .groupBy(*groups, "bin").agg(F.sum("w").alias("count"))
     grid = rules.select(*groups, "n", "min", "max", "width",
                         F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
     cnt = F.coalesce(F.col("count"), F.lit(0))
@@ -111,7 +138,7 @@ def histogram_by_group(values: DataFrame, x: str, groups: list[str], max_bins: i
 
 def _grid_params(stats: DataFrame, points: int) -> DataFrame:
     b = bandwidth(F.col("n"), F.col("std"), F.col("q25"), F.col("q75"))
-    return stats.withColumn("b", b).where((F.col("n") >= 2) & (F.col("b") > 0)) \
+    return stats.withColumn("b", b).where((F.col("min") < F.col("max")) & (F.col("b") > 0)) \
         .withColumn("g0", F.col("min") - 3 * F.col("b")) \
         .withColumn("step", (F.col("max") - F.col("min") + 6 * F.col("b")) / F.lit(points - 1))
 
@@ -142,15 +169,13 @@ def kde(values: DataFrame, x: str, groups: list[str] | None = None, points: int
         .select(*groups, F.col("point").cast("int").alias("point"), "x", "density")
 
 
-def kde_prebinned(values: DataFrame, x: str, points: int = 100, nodes_per_bandwidth: int = 25,
-                  reach: float = 8.0) -> DataFrame:
+def kde_prebinned(values: DataFrame, x: str, points: int = 100, nodes_per_bandwidth: int = 25) -> DataFrame:
     """Kernel density on the exact grid of :func:`kde`, from linearly binned
     values.
 
     Each value splits its weight between the two nearest nodes of a fine mesh
     (spacing ``b / nodes_per_bandwidth``); the mesh counts are summed with
-    partial aggregation, and each non-empty node contributes only to grid
-    points within ``reach`` bandwidths (the kernel beyond is below 1e-14).
+    partial aggregation, and each non-empty node contributes to every grid point.
     Work after the first pass scales with the non-empty nodes, not the rows;
     the error is second order in the mesh spacing (well under 1% of the peak).
     """
@@ -163,7 +188,7 @@ def kde_prebinned(values: DataFrame, x: str, points: int = 100, nodes_per_bandwi
     iqr = float(s["q75"]) - float(s["q25"])
     spread = min(std, iqr / 1.349) if iqr > 0 else std
     b = 1.059 * spread * n ** -0.2 if spread is not None else 0.0
-    if not b > 0:
+    if not (hi > lo and b > 0):
         return spark.createDataFrame([], schema)
     g0 = lo - 3 * b
     step = (hi - lo + 6 * b) / (points - 1)
@@ -176,10 +201,8 @@ def kde_prebinned(values: DataFrame, x: str, points: int = 100, nodes_per_bandwi
         F.struct((left + 1).alias("node"), frac.alias("w"))))).where(F.col("w") > 0) \
         .groupBy("node").agg(F.sum("w").alias("w"))
     node_x = F.lit(lo) + F.col("node") * F.lit(delta)
-    first = F.greatest(F.ceil((node_x - F.lit(reach * b) - F.lit(g0)) / F.lit(step)), F.lit(0))
-    last = F.least(F.floor((node_x + F.lit(reach * b) - F.lit(g0)) / F.lit(step)), F.lit(points - 1))
-    spread_nodes = nodes.where(first <= last).select(
-        node_x.alias("nx"), "w", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"))
+    spread_nodes = nodes.select(
+        node_x.alias("nx"), "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     g = F.lit(g0) + F.col("point") * F.lit(step)
     z = (g - F.col("nx")) / F.lit(b)
     dens = spread_nodes.groupBy("point").agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("s"))
@@ -245,28 +268,27 @@ def pair_grid(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
 
 
 def kde_prebinned_by_group(values: DataFrame, x: str, groups: list[str], points: int = 100,
-                           nodes_per_bandwidth: int = 25, reach: float = 8.0) -> DataFrame:
+                           nodes_per_bandwidth: int = 25) -> DataFrame:
     """:func:`kde_prebinned` for every group at once, each group on the exact
     grid of :func:`kde` (own n, bandwidth and range).  The per-group rules are
     a small table joined on the group key; values are linearly binned onto
     each group's mesh and summed with partial aggregation, so a hot group costs
     its non-empty mesh nodes, not its rows."""
+    freq = frequencies(values, x, groups).withColumnRenamed("w", "times")
     params = _grid_params(summary(values, x, groups), points) \
         .withColumn("delta", F.col("b") / F.lit(float(nodes_per_bandwidth))) \
         .select(*groups, "n", "b", "g0", "step", "min", "delta")
     pos = (F.col(x) - F.col("min")) / F.col("delta")
     left = F.floor(pos)
     frac = pos - left
-    nodes = values.join(params.select(*groups, "min", "delta"), groups).select(*groups, F.inline(F.array(
-        F.struct(left.alias("node"), (1 - frac).alias("w")),
-        F.struct((left + 1).alias("node"), frac.alias("w"))))).where(F.col("w") > 0) \
+    nodes = freq.join(params.select(*groups, "min", "delta"), groups).select(*groups, F.inline(F.array(
+        F.struct(left.alias("node"), (F.col("times") * (1 - frac)).alias("w")),
+        F.struct((left + 1).alias("node"), (F.col("times") * frac).alias("w"))))).where(F.col("w") > 0) \
         .groupBy(*groups, "node").agg(F.sum("w").alias("w"))
     node_x = F.col("min") + F.col("node") * F.col("delta")
-    first = F.greatest(F.ceil((node_x - F.lit(reach) * F.col("b") - F.col("g0")) / F.col("step")), F.lit(0))
-    last = F.least(F.floor((node_x + F.lit(reach) * F.col("b") - F.col("g0")) / F.col("step")), F.lit(points - 1))
-    spread = nodes.join(params, groups).where(first <= last).select(
+    spread = nodes.join(params, groups).select(
         *groups, node_x.alias("nx"), "w", "b", "g0", "step",
-        F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"))
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     z = (F.col("g0") + F.col("point") * F.col("step") - F.col("nx")) / F.col("b")
     dens = spread.groupBy(*groups, "point").agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("s"))
     grid = params.select(*groups, "n", "b", "g0", "step",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillage.functions.parse import to_number
+from tillage.operators.distributions import summary
 
 
 def _is_missing(df: DataFrame, name: str) -> Column:
@@ -91,12 +92,8 @@ def describe_quartiles(df: DataFrame, columns: list[str], approx: bool = False,
                        accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 
-    Exact: the values are counted per (column, value) with a partially
-    aggregated ``groupBy``; everything else is computed from those pairs (the
-    input is scanned once and the counted pairs are reused): count, mean,
-    extremes and quartiles in one aggregation whose percentile state holds
-    distinct values only, and the standard deviation from centred squares in a
-    second pass over the pairs.  ``approx=True`` uses ``percentile_approx``
+    Exact by default, from counted values and without gathering a column in one task.
+    ``approx=True`` uses ``percentile_approx``
     (rank error at most ``1/accuracy``, constant memory) in a single pass.
     """
     long = numeric_long(df, columns)
@@ -106,15 +103,7 @@ def describe_quartiles(df: DataFrame, columns: list[str], approx: bool = False,
             F.min("x").alias("min"), F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("q"),
             F.max("x").alias("max"))
     else:
-        freq = long.groupBy("column", "x").agg(F.count(F.lit(1)).alias("w"))
-        first = freq.groupBy("column").agg(
-            F.sum("w").alias("count"), (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("mean"),
-            F.min("x").alias("min"), F.max("x").alias("max"),
-            F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w")).alias("q"))
-        spread = freq.join(first.select("column", "mean"), "column").groupBy("column").agg(
-            F.sqrt(F.try_divide(F.sum(F.col("w") * F.pow(F.col("x") - F.col("mean"), 2)),
-                                F.sum("w") - 1)).alias("std"))
-        present = first.join(spread, "column")
+        present = summary(long, "x", ["column"], shares=(0.25, 0.5, 0.75)).withColumnRenamed("n", "count")
     present = present.select(
         "column", "count", "mean", "std", "min",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
@@ -183,9 +172,10 @@ def pairwise_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFr
                        F.get(F.col("v"), F.get(b_idx, F.col("pair"))).alias("y")) \
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
     mom = long.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        (F.min("x") < F.max("x")).alias("x_varies"), (F.min("y") < F.max("y")).alias("y_varies"),
+        F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    ok = F.col("x_varies") & F.col("y_varies")
     wanted = df.sparkSession.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)],
                                              "pair int, col_a string, col_b string")
     corr = F.when(ok, F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0))

@@ -1,7 +1,7 @@
 """Ordinary least squares on Spark.
 
-A fit needs one aggregation over the rows: the count and the cross-products
-of ``[1, y, x1..xk]``.  Only that (k+2)-square matrix reaches the Spark driver,
+A fit needs one aggregation over the rows: the count, the means and the centred
+cross-products of ``[y, x1..xk]``.  Only that small matrix reaches the Spark driver,
 where the normal equations are solved.  Everything per row (predictions,
 residuals, intervals, leverage) is a linear Column expression with the fitted
 numbers inlined as literals, so it runs inside whole-stage code generation.
@@ -26,18 +26,21 @@ INTERCEPT = "Intercept"
 
 @dataclass(frozen=True)
 class CrossProducts:
-    """Count and cross-products of ``[1] + columns`` over complete rows."""
+    """Count, means, and sums of centred products of ``columns`` over complete rows.
+
+    Centring in the aggregation keeps fits exact at any size of the values."""
 
     columns: list[str]
-    matrix: np.ndarray  # (m+1) x (m+1); [0, 0] is the row count
+    n: int
+    means: np.ndarray
+    centred: np.ndarray
 
-    @property
-    def n(self) -> int:
-        return int(round(self.matrix[0, 0]))
+    def mean(self, name: str) -> float:
+        return float(self.means[self.columns.index(name)])
 
-    def sub(self, names: list[str]) -> np.ndarray:
-        idx = [0] + [1 + self.columns.index(c) for c in names]
-        return self.matrix[np.ix_(idx, idx)]
+    def product(self, a: str, b: str) -> float:
+        """Sum of (a - mean a)(b - mean b)."""
+        return float(self.centred[self.columns.index(a), self.columns.index(b)])
 
 
 def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -50,16 +53,21 @@ def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 def cross_products(df: DataFrame, columns: list[str]) -> CrossProducts:
     """One aggregation over ``df``'s rows where every column is non-null."""
     rows = complete_rows(df, columns)
-    vals = [F.lit(1.0)] + [F.col(c).cast("double") for c in columns]
+    vals = [F.col(c).cast("double") for c in columns]
     m = len(vals)
-    exprs = [F.sum(vals[i] * vals[j]).alias(f"m_{i}_{j}") for i in range(m) for j in range(i, m)]
+    exprs = [F.count(F.lit(1)).alias("n"), *[F.avg(v).alias(f"mean_{i}") for i, v in enumerate(vals)],
+             *[(F.min(v) < F.max(v)).alias(f"varies_{i}") for i, v in enumerate(vals)],
+             *[F.covar_pop(vals[i], vals[j]).alias(f"c_{i}_{j}") for i in range(m) for j in range(i, m)]]
     got = rows.agg(*exprs).first()
-    mat = np.zeros((m, m))
+    n = int(got["n"])
+    centred = np.zeros((m, m))
     for i in range(m):
         for j in range(i, m):
-            v = got[f"m_{i}_{j}"]
-            mat[i, j] = mat[j, i] = 0.0 if v is None else float(v)
-    return CrossProducts(list(columns), mat)
+            # merged partial results leave traces of variance in constant columns
+            if n and got[f"varies_{i}"] and got[f"varies_{j}"]:
+                centred[i, j] = centred[j, i] = n * float(got[f"c_{i}_{j}"])
+    means = np.array([float(got[f"mean_{i}"] or 0.0) for i in range(m)])
+    return CrossProducts(list(columns), n, means, centred)
 
 
 @dataclass(frozen=True)
@@ -69,12 +77,20 @@ class LinearFit:
     y: str
     xs: list[str]
     coef: np.ndarray
-    xtx: np.ndarray
-    xtx_inv: np.ndarray
+    means: np.ndarray  # of the predictors
+    centred_inv: np.ndarray  # inverse of their centred cross-products
+    centred: np.ndarray
     n: int
     rss: float
     tss: float
 
+    @property
+    def xtx_inv(self) -> np.ndarray:
+        """``(X'X)^-1`` with the intercept, from the centred block and the means."""
+        side = -self.centred_inv @ self.means
+        corner = 1.0 / self.n - side @ self.means
+        return np.block([[np.array([[corner]]), side[None, :]], [side[:, None], self.centred_inv]])
+
     @property
     def terms(self) -> list[str]:
         return [INTERCEPT] + list(self.xs)
@@ -139,21 +155,22 @@ class LinearFit:
 
     def leverage(self) -> Column:
         """``x' (X'X)^-1 x`` for the row's design vector ``x = (1, x1, ...)``."""
-        vec = [F.lit(1.0)] + [F.col(x).cast("double") for x in self.xs]
-        expr = F.lit(0.0)
-        for i in range(self.k):
-            for j in range(self.k):
-                a = float(self.xtx_inv[i, j])
-                if a != 0.0:
-                    expr = expr + F.lit(a) * vec[i] * vec[j]
+        away = [F.col(x).cast("double") - F.lit(float(m)) for x, m in zip(self.xs, self.means)]
+        expr = F.lit(1.0 / self.n)
+        for i, a in enumerate(away):
+            for j, b in enumerate(away):
+                expr = expr + F.lit(float(self.centred_inv[i, j])) * a * b
         return expr
 
     def residual(self) -> Column:
         return F.col(self.y).cast("double") - self.prediction()
 
     def condition_number(self) -> float:
-        eig = np.linalg.eigvalsh(self.xtx)
-        return float(math.sqrt(eig.max() / eig.min())) if eig.min() > 0 else float("inf")
+        top = np.concatenate(([self.n], self.n * self.means))
+        xtx = np.block([[top[None, :1], top[None, 1:]],
+                        [top[1:, None], self.centred + self.n * np.outer(self.means, self.means)]])
+        # the smallest eigenvalue is lost in X'X but is the largest of the inverse
+        return float(math.sqrt(np.linalg.eigvalsh(xtx).max() * np.linalg.eigvalsh(self.xtx_inv).max()))
 
 
 def fit_from_cross_products(cp: CrossProducts, y: str, xs: list[str]) -> LinearFit:
@@ -161,22 +178,20 @@ def fit_from_cross_products(cp: CrossProducts, y: str, xs: list[str]) -> LinearF
 
     Collinear predictors (a singular ``X'X``) raise instead of returning
     arbitrary coefficients."""
-    full = cp.sub([y] + list(xs))
-    yy = full[1, 1]
-    idx = [0] + list(range(2, 2 + len(xs)))
-    xtx = full[np.ix_(idx, idx)]
-    xty = full[idx, 1]
-    n = int(round(full[0, 0]))
-    if n <= len(idx):
-        raise ValueError(f"too few complete rows ({n}) to fit {len(idx)} coefficients")
-    if np.linalg.matrix_rank(xtx) < len(idx):
+    at = [cp.columns.index(x) for x in xs]
+    of_y = cp.columns.index(y)
+    sxx, sxy, syy = cp.centred[np.ix_(at, at)], cp.centred[at, of_y], float(cp.centred[of_y, of_y])
+    if cp.n <= len(xs) + 1:
+        raise ValueError(f"too few complete rows ({cp.n}) to fit {len(xs) + 1} coefficients")
+    scale = np.sqrt(np.diag(sxx))
+    if not scale.all() or np.linalg.matrix_rank(sxx / np.outer(scale, scale), tol=1e-10) < len(xs):
         raise ValueError(f"predictors {xs} are collinear")
-    xtx_inv = np.linalg.inv(xtx)
-    coef = np.linalg.solve(xtx, xty)
-    rss = float(yy - 2.0 * coef @ xty + coef @ xtx @ coef)
-    ybar = full[0, 1] / n
-    tss = float(yy - n * ybar * ybar)
-    return LinearFit(y, list(xs), coef, xtx, xtx_inv, n, max(rss, 0.0), tss)
+    inverse = np.linalg.inv(sxx / np.outer(scale, scale)) / np.outer(scale, scale)
+    slopes = inverse @ sxy
+    means = cp.means[at]
+    coef = np.concatenate(([cp.means[of_y] - slopes @ means], slopes))
+    rss = float(syy - 2.0 * slopes @ sxy + slopes @ sxx @ slopes)
+    return LinearFit(y, list(xs), coef, means, inverse, sxx, cp.n, max(rss, 0.0), syy)
 
 
 def fit_ols(df: DataFrame, y: str, xs: list[str]) -> LinearFit:
@@ -213,7 +228,15 @@ def _skew_kurt_moments(df: DataFrame, e: Column) -> tuple[int, float, float]:
 
 def omnibus_statistic(n: int, skew: float, kurt: float) -> float:
     """D'Agostino-Pearson K^2: the squared normal scores of the skewness and
-    kurtosis tests (D'Agostino, Belanger and D'Agostino, 1990)."""
+    kurtosis tests (D'Agostino, Belanger and D'Agostino, 1990); NaN where the
+    formulas are not defined (very few rows)."""
+    try:
+        return _omnibus(n, skew, kurt)
+    except (ValueError, ZeroDivisionError):
+        return float("nan")
+
+
+def _omnibus(n: int, skew: float, kurt: float) -> float:
     y = skew * math.sqrt((n + 1.0) * (n + 3.0) / (6.0 * (n - 2.0)))
     beta2 = (3.0 * (n * n + 27.0 * n - 70.0) * (n + 1.0) * (n + 3.0)
              / ((n - 2.0) * (n + 5.0) * (n + 7.0) * (n + 9.0)))
@@ -251,7 +274,7 @@ def residual_diagnostics(fit: LinearFit, rows: DataFrame, order_by: str) -> dict
     dw = e.select((F.col("e") - F.lag("e").over(w)).alias("d"), F.col("e")) \
           .agg(F.sum(F.col("d") * F.col("d")).alias("num"), F.sum(F.col("e") * F.col("e")).alias("den")).first()
     jb = n / 6.0 * (skew * skew + (kurt - 3.0) ** 2 / 4.0)
-    omni = omnibus_statistic(n, skew, kurt) if n > 7 else float("nan")
+    omni = omnibus_statistic(n, skew, kurt)
     return {
         "skew": skew, "kurtosis": kurt,
         "jarque_bera": jb, "jb_p": dist.chi2_2_upper_tail(jb),

@@ -41,6 +41,7 @@ def series_moments(series: DataFrame, key: str, time: str, value: str,
     d = F.col("x") - F.col("m")
     dl = {k: F.col(f"l{k}") - F.col("m") for k in range(1, top + 1)}
     aggs = [F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"),
+            (F.min("x") < F.max("x")).alias("varies"),
             F.array(F.sum(d * d), *[F.sum(d * dl[k]) for k in range(1, max_lag + 1)]).alias("acov")]
     for p in ar_orders:
         vec = [F.lit(1.0), d] + [dl[k] for k in range(1, p + 1)]
@@ -59,7 +60,7 @@ def acf(moments: DataFrame, key: str, max_lag: int = MAX_LAG) -> DataFrame:
         i == 0, F.lit(0.0)).otherwise(F.lit(1.96) * F.sqrt(
             (F.lit(1.0) + 2 * F.aggregate(F.slice(r, 2, F.greatest(i - 1, F.lit(0))), F.lit(0.0),
                                           lambda acc, y: acc + y * y)) / F.col("n"))))
-    ok = moments.where((F.col("n") >= 2) & (F.col("acov")[0] > 0))
+    ok = moments.where(F.col("varies"))
     both = ok.select(key, "n", F.arrays_zip(r.alias("acf"), band.alias("band")).alias("z"))
     return both.select(key, "n", F.posexplode("z").alias("lag", "z")) \
         .where(F.col("lag") <= F.least(F.lit(max_lag), F.col("n") - 1)) \
@@ -86,7 +87,7 @@ def _durbin_levinson(r: np.ndarray, kmax: int) -> list[float]:
 def pacf(moments: DataFrame, key: str, max_lag: int = MAX_LAG) -> DataFrame:
     """Partial autocorrelation by the Durbin-Levinson recursion on the
     autocorrelations; band ``1.96/sqrt(n)`` (0 at lag 0)."""
-    ok = moments.where((F.col("n") >= 2) & (F.col("acov")[0] > 0)).select(key, "n", "acov")
+    ok = moments.where(F.col("varies")).select(key, "n", "acov")
     key_type = ok.schema[key].dataType.simpleString()
 
     def run(batches):

@@ -130,13 +130,11 @@ def parking_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def parking_bookings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The three extracts as one table with short column names, parsed days
-    and a ``source`` column.  Before returning, reconciles the row count of the
-    union with the per-extract counts and fails if they disagree."""
-    counts = {r["source"]: r["n"] for r in row_counts(spark, folder).collect()}
-    parts = sum(counts[s] for s in PARKING_EXTRACTS)
-    if parts != counts["total"]:
-        raise AssertionError(f"union has {counts['total']} rows, extracts {parts}")
+    and a ``source`` column.  Before returning, checks that the union has as many
+    rows as the extracts, each counted on its own, and fails if not."""
     rows = parking_rows(spark, folder)
+    parts = sum(read_table(spark, folder, table).count() for table in PARKING_EXTRACTS.values())
+    check_row_count(rows, parts)
     renamed = rows.select(*[F.col(old).alias(new) for old, new in PARKING_RENAMES.items()
                             if old in rows.columns], "source")
     return renamed.select(
@@ -148,12 +146,21 @@ def parking_bookings_ingest(spark: SparkSession, folder: str) -> DataFrame:
         "booking_channel", "source")
 
 
+def check_row_count(rows: DataFrame, expected: int) -> None:
+    """Fail unless ``rows`` has the expected number of rows."""
+    found = rows.count()
+    if found != expected:
+        raise AssertionError(f"the union has {found} rows, the extracts {expected}")
+
+
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per extract and of their union (``source = 'total'``), from one
-    scan: a rollup over ``source`` gives the grand total as its extra row."""
-    rows = parking_rows(spark, folder, [])
-    return (rows.rollup("source").agg(F.count(F.lit(1)).alias("n"))
-            .select(F.coalesce(F.col("source"), F.lit("total")).alias("source"), "n"))
+    """Rows per extract, each counted on its own, and of their union (``source = 'total'``).
+    An empty extract has a row too."""
+    out = parking_rows(spark, folder, []).agg(F.lit("total").alias("source"), F.count(F.lit(1)).alias("n"))
+    for source, table in PARKING_EXTRACTS.items():
+        own = read_table(spark, folder, table).agg(F.lit(source).alias("source"), F.count(F.lit(1)).alias("n"))
+        out = own.unionByName(out)
+    return out
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,8 +397,8 @@ def trend_line(spark: SparkSession, folder: str, points: int = 100) -> DataFrame
     rows = regression.complete_rows(table, ["departures", "arrivals"])
     lo_hi = rows.agg(F.min("arrivals").alias("lo"), F.max("arrivals").alias("hi")).first()
     n = fit.n
-    xbar = cp.sub(["arrivals"])[0, 1] / n
-    sxx = cp.sub(["arrivals"])[1, 1] - n * xbar * xbar
+    xbar = cp.mean("arrivals")
+    sxx = cp.product("arrivals", "arrivals")
     a, b = float(fit.coef[0]), float(fit.coef[1])
     s = math.sqrt(fit.sigma2)
     lo, hi = float(lo_hi["lo"]), float(lo_hi["hi"])

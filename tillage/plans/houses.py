@@ -16,7 +16,7 @@ from tillage.functions import text
 from tillage.functions.parse import to_number
 from tillage.functions.split import holdout_flag
 from tillage.operators import cleaning, distributions, features, profile, similarity
-from tillage.session import fresh_path
+from tillage.session import checkpoint, fresh_path
 from tillage.sources.csv import read_csv_text, write_csv
 from tillage.sources.tables import read_table
 
@@ -235,7 +235,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 def scale_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features divided by their sample standard deviation, not centred."""
     assembled = features.assemble_features(_numeric(spark, folder), NUMERIC, ["_c0"])
-    scaled, _ = features.scale_features(assembled, "features", ["_c0"])
+    scaled, _ = features.scale_features(assembled, "features", len(NUMERIC), ["_c0"])
     return scaled
 
 
@@ -243,10 +243,7 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Property type frequency-indexed, then one-hot encoded without its last level."""
     df = houses(spark, folder).select("_c0", "property_type")
     model = features.fit_indexers(df, ["property_type"])
-    size = len(features.levels(model)["property_type"])
-    out = features.apply_indexers(model, df)
-    return out.select("_c0", "property_type_indexed",
-                      features.one_hot(F.col("property_type_indexed"), size).alias("property_type_encoded"))
+    return features.apply_indexers(model, df, ["property_type"], encoded=True).drop("property_type")
 
 
 def index_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,7 +252,7 @@ def index_categories(spark: SparkSession, folder: str) -> DataFrame:
     in code-point order, NULL stays NULL."""
     df = houses(spark, folder).select("_c0", *CATEGORICAL)
     model = features.fit_indexers(df, CATEGORICAL)
-    return features.apply_indexers(model, df).select("_c0", *[f"{c}_indexed" for c in CATEGORICAL])
+    return features.apply_indexers(model, df, CATEGORICAL).select("_c0", *[f"{c}_indexed" for c in CATEGORICAL])
 
 
 def encoder_save(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -264,7 +261,7 @@ def encoder_save(spark: SparkSession, folder: str, path: str | None = None) -> D
     path = path or fresh_path(spark, "house-indexers")
     model = features.fit_indexers(houses(spark, folder), CATEGORICAL)
     features.save_indexers(model, path)
-    return features.stored_levels(spark, path)
+    return features.load_indexers(spark, path).select("column", F.col("label_index").cast("int").alias("label_index"), "label")
 
 
 def houses_clean_encode(spark: SparkSession, folder: str, model_path: str | None = None,
@@ -278,7 +275,7 @@ def houses_clean_encode(spark: SparkSession, folder: str, model_path: str | None
     cleaned = cleaning.cast_columns(houses(spark, folder), NUMERIC)
     model = features.fit_indexers(cleaned, CATEGORICAL)
     features.save_indexers(model, model_path)
-    prepared = features.apply_indexers(model, cleaned)
+    prepared = checkpoint(features.apply_indexers(model, cleaned, CATEGORICAL))
     write_csv(prepared, output_path, header=False)
     return prepared
 
@@ -290,8 +287,8 @@ def houses_encode_with_stored(spark: SparkSession, folder: str, model_path: str
     df = houses(spark, folder).select("_c0", "property_type", "town")
     fitted = features.fit_indexers(df.where(F.col("_c0") % 2 == 0), ["property_type", "town"])
     features.save_indexers(fitted, model_path)
-    loaded = features.load_indexers(model_path)
-    return features.apply_indexers(loaded, df.where(F.col("_c0") % 2 != 0)).select(
+    loaded = features.load_indexers(spark, model_path)
+    return features.apply_indexers(loaded, df.where(F.col("_c0") % 2 != 0), ["property_type", "town"]).select(
         "_c0", "property_type", "town", "property_type_indexed", "town_indexed")
 
 
@@ -303,8 +300,8 @@ def encoder_load_apply(spark: SparkSession, folder: str, model_path: str | None
     df = houses(spark, folder).select("_c0", *CATEGORICAL) \
         .withColumn("held_out", holdout_flag(F.col("_c0"), 123, 0.2))
     features.save_indexers(features.fit_indexers(df.where(~F.col("held_out")), CATEGORICAL), model_path)
-    loaded = features.load_indexers(model_path)
-    return features.apply_indexers(loaded, df.where(F.col("held_out"))).select(
+    loaded = features.load_indexers(spark, model_path)
+    return features.apply_indexers(loaded, df.where(F.col("held_out")), CATEGORICAL).select(
         "_c0", *CATEGORICAL, *[f"{c}_indexed" for c in CATEGORICAL])
 
 

@@ -39,11 +39,11 @@ NUMERIC_TEXT_AS_DOUBLES_SQL = "SELECT * REPLACE (" + ", ".join(
 ROW_ID_FIRST_SQL = "SELECT _c0 AS row_id, * EXCLUDE (_c0) FROM house_sales"
 
 SIMPLIFIED_ADDRESS_SQL = """
-SELECT _c0, regexp_replace(lower("Adress"), '[^\\p{L}\\p{N}\\s]', '', 'g') AS "Adress" FROM house_sales"""
+SELECT _c0, regexp_replace(lower("Adress"), '[^\\p{L}\\p{Nd}\\s]', '', 'g') AS "Adress" FROM house_sales"""
 
 ADDRESS_TOKENS_SQL = """
 SELECT _c0, CASE WHEN "Adress" IS NOT NULL THEN
-  list_filter(regexp_split_to_array(regexp_replace(lower("Adress"), '[^\\p{L}\\p{N}\\s]', '', 'g'), '\\s+'),
+  list_filter(regexp_split_to_array(regexp_replace(lower("Adress"), '[^\\p{L}\\p{Nd}\\s]', '', 'g'), '\\s+'),
               lambda x: x <> '') END AS tokens
 FROM house_sales"""
 
