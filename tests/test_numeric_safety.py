@@ -82,7 +82,8 @@ def test_exact_quantiles_from_bounds(spark):
     import numpy as np
 
     rng = np.random.default_rng(1)
-    groups = {"a": np.repeat(rng.normal(size=3000), 3), "b": np.r_[np.zeros(900), 1e9, rng.integers(0, 5, 99)], "c": np.array([4.0])}
+    groups = {"a": np.repeat(rng.normal(size=3000), 3), "b": np.r_[np.zeros(900), 1e9, rng.integers(0, 5, 99)], "c": np.array([4.0]),
+              **{f"n{n}": rng.normal(size=n) for n in (2, 3, 5, 8, 10, 51, 99)}}
     df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, x double").repartition(5)
     freq = distributions.frequencies(df, "x", ["g"])
     shares = [0.0, 0.25, 0.5, 0.9, 1.0]

@@ -30,9 +30,9 @@ def quantiles(values: DataFrame, freq: DataFrame, x: str, groups: list[str], sha
     p of ``shares``; ``freq`` holds the :func:`frequencies` of ``values``.
 
     Approximate percentiles, whose rank error is at most n / ``accuracy``, bound each
-    quantile from both sides.  All values below the bounds are summed up before they are
-    shuffled, and only the few between them are put in order, so no task holds the values
-    of a whole column or group."""
+    quantile from both sides.  The values outside the bounds are summed up before they are
+    shuffled (with the one next to the bounds, which an interpolation may need), and only the
+    few between them are put in order, so no task holds the values of a column or group."""
     sides = [min(1.0, max(0.0, p + side)) for p in shares for side in (-2.0 / accuracy, 2.0 / accuracy)]
     rough = values.groupBy(*groups).agg(F.count(x).alias("_n"), F.percentile_approx(x, sides, accuracy).alias("_b"))
     wanted = rough.select(*groups, F.inline(F.array(*[
@@ -40,10 +40,11 @@ def quantiles(values: DataFrame, freq: DataFrame, x: str, groups: list[str], sha
                  F.col("_b")[2 * i].alias("_low"), F.col("_b")[2 * i + 1].alias("_high"))
         for i, p in enumerate(shares)])))
     both = freq.join(wanted, groups) if groups else freq.crossJoin(wanted)
-    near = (both.where(F.col(x) <= F.col("_high"))
-            .groupBy(*groups, "_share", "_pos", F.when(F.col(x) >= F.col("_low"), F.col(x)).alias("_v"))
-            .agg(F.sum("w").alias("_w")))
-    upto = F.sum("_w").over(Window.partitionBy(*groups, "_share").orderBy(F.asc_nulls_first("_v")))
+    side = F.when(F.col(x) < F.col("_low"), -1).when(F.col(x) > F.col("_high"), 1).otherwise(0)
+    near = (both.withColumn("_side", side)
+            .groupBy(*groups, "_share", "_pos", "_side", F.when(F.col("_side") == 0, F.col(x)).alias("_own"))
+            .agg(F.sum("w").alias("_w"), F.when(F.col("_side") < 0, F.max(x)).otherwise(F.min(x)).alias("_v")))
+    upto = F.sum("_w").over(Window.partitionBy(*groups, "_share").orderBy("_v"))
     at = F.floor("_pos")
     found = near.withColumn("_upto", upto).groupBy(*groups, "_share", "_pos").agg(
         F.min(F.when(F.col("_upto") > at, F.col("_v"))).alias("_a"),

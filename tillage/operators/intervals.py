@@ -76,7 +76,9 @@ def mean_ci_bootstrap(df: DataFrame, groups: list[str], value: str, replicates:
         .withColumn("h", F.xxhash64(F.lit(seed), *[F.col(g) for g in groups], F.col(value)))
     schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in units.schema.fields if f.name in groups]
                        + ["b int", "swx double", "sw bigint"])
-    partial = units.select(*groups, value, "c", "h").mapInPandas(
+    # Ranges keep a group's units together, so a task emits few partial sums, and split large groups.
+    near = units.select(*groups, value, "c", "h").repartitionByRange(*groups, value).sortWithinPartitions(*groups)
+    partial = near.mapInPandas(
         _replicate_sums(groups, value, replicates), schema)
     sums = partial.groupBy(*groups, "b").agg(F.sum("swx").alias("swx"), F.sum("sw").alias("sw"))
     means = sums.where(F.col("sw") > 0).select(*groups, (F.col("swx") / F.col("sw")).alias("m"))

@@ -115,17 +115,16 @@ def flights_missing_report(spark: SparkSession, folder: str) -> DataFrame:
 def parking_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per column of the stacked booking extracts (short
     names), per extract and in total: ``source``, ``column``, ``nulls``.
-    One scan of the three extracts and one small aggregation."""
+    One aggregation over the three extracts; the totals add its few rows up."""
     rows = parking_rows(spark, folder)
     renamed = rows.select(*[F.col(old).alias(new) for old, new in PARKING_RENAMES.items()
                             if old in rows.columns], "source")
     cols = [c for c in renamed.columns if c != "source"]
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").isNull().alias("missing"))
-                      for c in cols])
-    long = renamed.select("source", F.inline(cells))
-    counts = long.cube("source", "column").agg(F.count_if("missing").alias("nulls")) \
-        .where(F.col("column").isNotNull())
-    return counts.select(F.coalesce(F.col("source"), F.lit("total")).alias("source"), "column", "nulls")
+    counted = renamed.groupBy("source").agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in cols])
+    per_extract = counted.select("source", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("nulls")) for c in cols])))
+    return (per_extract.cube("source", "column").agg(F.sum("nulls").alias("nulls")).where(F.col("column").isNotNull())
+            .select(F.coalesce(F.col("source"), F.lit("total")).alias("source"), "column", "nulls"))
 
 
 def parking_bookings_ingest(spark: SparkSession, folder: str) -> DataFrame:
