@@ -10,6 +10,8 @@ takes the mean of their numbers; pairs without a number are left out.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,39 @@ def country_means(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("queries").alias("queries"), F.count(F.lit(1)).alias("days"))
 
 
+def _three_groups(values: np.ndarray) -> np.ndarray:
+    """Group (1 to 3) of values in falling order: neighbours, none empty, with the least sum
+    of squared distances to the group means; on a tie the smallest first group, then second."""
+    n = len(values)
+    if n <= 3:
+        return np.arange(1, n + 1)
+    x = values - values.mean()
+    sums, squares = np.append(0.0, np.cumsum(x)), np.append(0.0, np.cumsum(x * x))
+    first, second = (k + 1 for k in np.triu_indices(n - 1, 1))  # where the second and the third group start
+
+    def spread(a, b):
+        return squares[b] - squares[a] - (sums[b] - sums[a]) ** 2 / (b - a)
+
+    cost = spread(0, first) + spread(first, second) + spread(second, n)
+    best = np.flatnonzero(cost <= cost.min() + 1e-12 * squares[-1])[0]
+    return 1 + (np.arange(n) >= first[best]) + (np.arange(n) >= second[best])
+
+
+def search_release_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries of each search term in three release groups by mean interest, highest
+    first.  A task holds the countries of one term, a few hundred at most."""
+    means = country_means(spark, folder).where(F.col(KEY).contains("."))
+    term = F.regexp_extract(KEY, r"(?s)^(.*)\.[^.]*$", 1)
+    series = means.select(term.alias("term"), F.substring_index(KEY, ".", -1).alias("country_code"), "queries")
+
+    def grouped(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["queries", "country_code"], ascending=[False, True], ignore_index=True)
+        return rows.assign(release_group=_three_groups(rows["queries"].to_numpy()))
+
+    return series.groupBy("term").applyInPandas(
+        grouped, "term string, country_code string, queries double, release_group int")
+
+
 def group_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean interest per weekday over all series."""
     s = series_values(search(spark, folder))
