@@ -6,7 +6,7 @@ import json
 
 from tillage.llm.toolcalls import linked_tool_calls
 
-CALLS = "conv_id long, turn int, call_id string, name string, arguments string, after array<string>, depth int"
+CALLS = "conv_id long, turn int, call_id string, name string, arguments string, after array<string>, place int"
 RESULTS = "conv_id long, turn int, call_id string, content string"
 SCHEMAS = {"search": {"required": ["query"], "properties": {
     "query": {"type": "string"}, "limit": {"type": "integer"}, "order": {"type": "string", "enum": ["new", "old"]}}}}
@@ -28,8 +28,8 @@ def test_links_orders_and_validates(spark):
     ], [(1, 9, "a", "late"), (1, 5, "a", "first"), (1, 6, "b", None), (2, 9, "a", "other chat"), (None, 1, None, "lost")])
     assert len(rows) == 12
     by = {(r.conv_id, r.call_id): r for r in rows}
-    assert [by[1, c].depth for c in "abcd"] == [0, 1, 2, 0]
-    assert [by[2, c].depth for c in "xyz"] == [None] * 3
+    assert [tuple(by[1, c].place) for c in "abcd"] == [(4, 0), (4, 1), (5, 0), (6, 0)]
+    assert [by[2, c].place and tuple(by[2, c].place) for c in "xyz"] == [None, None, (3, 0)]
     assert by[1, "a"].status == "linked" and by[1, "a"].result_turn == 5
     assert by[1, "c"].status == "unanswered" and by[None, None].status == "unidentified"
     assert by[1, "a"].record == '{"arguments":{"limit":3,"query":"a \\"b\\" é"},"id":"a","name":"search","result":"first"}'
@@ -41,3 +41,14 @@ def test_links_orders_and_validates(spark):
 
 def test_empty_tables(spark):
     assert run(spark, [], []) == []
+
+
+def test_long_and_delayed_chains(spark):
+    """Every call comes behind those it waits for, in long chats and where turns are out of order."""
+    good = '{"query": "q"}'
+    calls = [(1, t, f"c{t}", "search", good, [f"c{t - 1}"]) for t in range(300)]
+    calls += [(2, t, f"c{t}", "search", good, [f"c{t + 1}"]) for t in range(6)]
+    rows = run(spark, calls, [])
+    place = {(r.conv_id, r.call_id): tuple(r.place) for r in rows}
+    for conv, _, call, _, _, (needs,) in calls:
+        assert (conv, needs) not in place or place[conv, needs] < place[conv, call]

@@ -16,26 +16,30 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT
          "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID"}
 
 
-def _depths(calls: DataFrame) -> DataFrame:
-    """(``conv``, ``call``, ``depth``): 0 for calls that wait for none, else one more than the
-    deepest call waited for.  Calls on or behind a cycle are missing.
+def _order(calls: DataFrame) -> DataFrame:
+    """(``conv``, ``call``, ``place``): places (turn, step) that put every call behind those it
+    waits for.  A call keeps its own turn with step 0 unless something it waits for comes
+    later; then it takes the step after that.  Places are NULL where a cycle keeps moving them.
 
-    One round per depth; each settles all calls whose last open dependency was just settled."""
-    nodes = stored(calls.select("conv", "call").distinct())
-    links = (calls.select("conv", "call", F.explode("after").alias("needs")).distinct()
-             .join(nodes.withColumnRenamed("call", "needs"), ["conv", "needs"], "left_semi"))
-    links = stored(links)
-    settled = stored(nodes.join(links, ["conv", "call"], "left_anti").withColumn("depth", F.lit(0)))
-    done, depth = settled, 0
-    while not links.isEmpty():
-        depth += 1
-        open_ = stored(links.join(settled.select("conv", F.col("call").alias("needs")), ["conv", "needs"], "left_anti"))
-        settled = stored(links.select("conv", "call").distinct().join(open_, ["conv", "call"], "left_anti")
-                         .withColumn("depth", F.lit(depth)))
-        if settled.isEmpty():
-            break
-        done, links = done.unionByName(settled), open_
-    return done
+    Chats mostly wait for earlier turns and settle in one round, however long they are; only
+    chains of delayed calls take more."""
+    order = stored(calls.groupBy("conv", "call").agg(F.min(F.coalesce("turn", F.lit(0))).cast("long").alias("turn"))
+                   .select("conv", "call", F.struct("turn", F.lit(0).alias("step")).alias("place")))
+    links = stored(calls.select("conv", "call", F.explode("after").alias("needs")).distinct()
+                   .join(order.select("conv", F.col("call").alias("needs")), ["conv", "needs"], "left_semi"))
+    while True:
+        needed = order.select("conv", F.col("call").alias("needs"), "place").where("place is not null")
+        behind = links.join(needed, ["conv", "needs"]).groupBy("conv", "call").agg(
+            F.max(F.struct("place.turn", (F.col("place.step") + 1).alias("step"))).alias("least"))
+        moved = stored(order.join(behind, ["conv", "call"]).where("least > place").select("conv", "call", "least"))
+        if moved.isEmpty():
+            return order
+        order = order.join(moved, ["conv", "call"], "left").withColumn("place", F.coalesce("least", "place")).drop("least")
+        # Without a cycle, no step can exceed the number of delayed calls in the chat.
+        delayed = order.where("place.step > 0").groupBy("conv").agg(
+            (F.max("place.step") > F.count("*")).alias("cyclic")).where("cyclic")
+        order = stored(order.join(delayed, "conv", "left").withColumn(
+            "place", F.when(~(F.coalesce("cyclic", F.lit(False)) & (F.col("place.step") > 0)), F.col("place"))).drop("cyclic"))
 
 
 def _errors(name: Column, arguments: Column, schemas: Mapping[str, Mapping]) -> Column:
@@ -68,8 +72,9 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
     ``required`` fields and ``properties`` with their ``type`` and ``enum``, as in JSON Schema.
     More columns are ignored.
 
-    A call is linked to the first result with its conversation and identifier.  ``depth``, then
-    ``turn``, puts every call behind those it waits for; it is NULL on or behind a cycle.
+    A call is linked to the first result with its conversation and identifier.  Sorting a
+    conversation by ``place`` puts every call behind those it waits for; it is NULL for calls that
+    wait for each other in a cycle and those they delay.
     Dependencies on unknown calls are ignored.  ``record`` has sorted keys and no blanks, and is
     NULL for invalid calls.  ``status`` is linked, unanswered or unidentified (no conversation or
     call identifier).  Repeated calls stay separate rows with the same result."""
@@ -79,13 +84,13 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
     answers = (results.where(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
                .groupBy(F.col("conv_id").alias("conv"), F.col("call_id").alias("call"))
                .agg(F.min(F.struct("turn", "content")).alias("answer")))
-    linked = (asked.join(stored(answers), ["conv", "call"], "left").join(_depths(asked), ["conv", "call"], "left")
+    linked = (asked.join(stored(answers), ["conv", "call"], "left").join(_order(asked), ["conv", "call"], "left")
               .withColumn("parsed", F.try_parse_json("arguments")))
     checked = linked.withColumn("errors", _errors(F.coalesce("name", F.lit("")), F.col("parsed"), schemas))
     record = F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("call").alias("id"), F.col("name"),
                                 F.col("answer.content").alias("result")))
     return checked.select(
-        F.col("conv").alias("conv_id"), F.col("call").alias("call_id"), "turn", "depth", "name",
+        F.col("conv").alias("conv_id"), F.col("call").alias("call_id"), "turn", "place", "name",
         F.when(F.col("conv").isNull() | F.col("call").isNull(), "unidentified")
         .when(F.col("answer").isNull(), "unanswered").otherwise("linked").alias("status"),
         F.col("answer.turn").alias("result_turn"), (F.size("errors") == 0).alias("valid"), "errors",
