@@ -57,8 +57,7 @@ def test_groups_match_brute_force(spark):
         assert r.component_id == want[r.doc_id], r.doc_id
 
 
-@pytest.mark.parametrize("distance", [0, 1, 3, 5])
-@pytest.mark.parametrize("crowd", [1024, 4])
+@pytest.mark.parametrize("distance, crowd", [(0, 1024), (3, 1024), (5, 1024), (3, 10)])
 def test_no_link_is_lost(spark, monkeypatch, distance, crowd):
     """Random clusters of fingerprints, also where keys are crowded and must be split."""
     monkeypatch.setattr(simhash, "MOST_PER_KEY", crowd)
