@@ -49,3 +49,18 @@ def test_finds_notices_and_their_spans(spark):
     assert 0.9 < by[6, 1].coverage < 1
     assert len({r.start for r in rows if r.doc_id == 7}) == 3
     assert find_licences(docs.limit(0)).count() == 0
+
+
+def licences_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for r in find_licences(docs).collect():
+        found[r.doc_id].add(r.licence)
+    return [sorted(found[i]) for i in range(len(texts))]
+
+
+def test_whole_texts_are_covered_to_their_end(spark):
+    for name, end in (("MIT", "DEALINGS IN THE SOFTWARE"), ("GPL-3.0", "why-not-lgpl.html")):
+        text = max(TEMPLATES[name], key=len)
+        rows = find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+        assert any(r.coverage == 1 and end in text[r.start:r.end] for r in rows)

@@ -5,7 +5,11 @@ The templates' word triples are hashed, and of every few consecutive hashes the
 smallest is kept (winnowing).  An inverted index from these fingerprints to their
 places in the templates picks the places in a document where a template may lie.
 There the two word sequences are aligned within a band around the expected
-diagonal, which tells how much of the template is present and where."""
+diagonal, which tells how much of the template is present and where.
+
+Licences often differ in one word of many.  So the names and versions in a template
+must be in the document too, and words that several licences claim go to the one that
+fits them best."""
 
 from __future__ import annotations
 
@@ -19,38 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.llm.expressions import require
+from tillage.llm.licence_templates import TEMPLATES
 from tillage.llm.wordhash import mix, text_chunks, word_bounds, word_hashes
 from tillage.sources.tables import read_table
 
-#: Public licence notices, by SPDX identifier.
-TEMPLATES: dict[str, list[str]] = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-        compliance with the License. You may obtain a copy of the License at
-        http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in writing,
-        software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
-        OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
-        limitations under the License."""],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version."""],
-    "MIT": [
-        "Released under the MIT License.",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without
-        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-        Software, and to permit persons to whom the Software is furnished to do so, subject to the following
-        conditions: The above copyright notice and this permission notice shall be included in all copies or
-        substantial portions of the Software."""],
-}
-
 SHINGLE = 3
 #: Any shared run of SHINGLE + WINNOW - 1 = 5 words holds a fingerprint.
 WINNOW = 3
+#: Templates of up to so many words keep every triple: edits may leave them no longer run.
+SHORT = 0
 
 #: Letters and digits, lower-cased from A to Z; bytes of other scripts as they are; all else is blank.
 _PLAIN = np.full(256, 32, np.uint8)
@@ -73,14 +54,26 @@ def _index(templates: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     entries = []
     for number, names in enumerate(templates):
         hashes = _triples(names)
-        windows = range(max(1, len(hashes) - WINNOW + 1)) if len(hashes) else []
-        kept = {i + int(np.argmin(hashes[i:i + WINNOW])) for i in windows}
+        width = WINNOW if len(names) > SHORT else 1
+        windows = range(max(1, len(hashes) - width + 1)) if len(hashes) else []
+        kept = {i + int(np.argmin(hashes[i:i + width])) for i in windows}
         entries += [(int(hashes[i]), number, i) for i in kept]
     entries.sort()
     columns = list(zip(*entries)) or [(), (), ()]
     return np.array(columns[0], np.uint64), np.array(columns[1], np.int64), np.array(columns[2], np.int64)
 
 
+def _needed(groups: list[list[str]], template: np.ndarray) -> list[list[bytes]]:
+    """The groups of spellings of which the template has one, as runs of word hashes."""
+    runs = [[_template(spelling).tobytes() for spelling in group] for group in groups]
+    return [group for group in runs if _named([group], template)]
+
+
+def _named(needed: list[list[bytes]], words: np.ndarray) -> bool:
+    text = words.tobytes()
+    return all(any(run in text for run in group) for group in needed)
+
+
 def align(template: np.ndarray, words: np.ndarray, start: int, band: int) -> list[int]:
     """Places in ``words`` matched, in order, by words of the template: a longest common
     subsequence in which the template's word i lies within ``band`` of ``start`` + i."""
@@ -110,37 +103,56 @@ def _apart(spans: list[tuple]) -> list[tuple]:
     """The best alignments that don't overlap: most words first, then the closest together."""
     kept, taken = [], []  # taken: (first, last) word of each, in order
     for span in sorted(spans):
-        k = bisect(taken, span[2:])
+        k = bisect(taken, span[2:4])
         if (not k or taken[k - 1][1] < span[2]) and (k == len(taken) or span[3] < taken[k][0]):
-            taken.insert(k, span[2:])
+            taken.insert(k, span[2:4])
             kept.append(span)
     return kept
 
 
+def _best_fitting(spans: list[tuple[int, str, int, list[int]]]) -> list[tuple[int, str, int, list[int]]]:
+    """(template, licence, words missing, places matched) without those of which a better-fitting
+    licence has most words: the one with the most words matched beyond those missing."""
+    kept, holder = [], {}
+    for span in sorted(spans, key=lambda s: (s[2] - len(s[3]), s[2], s[0], s[3][0])):
+        _, licence, _, found = span
+        if 2 * sum(holder.get(place, licence) != licence for place in found) <= len(found):
+            kept.append(span)
+            for place in found:
+                holder.setdefault(place, licence)
+    return kept
+
+
 def _characters(data: np.ndarray) -> int:
     return int(np.count_nonzero((data & 0xC0) != 0x80))
 
 
 def find_licences(docs: DataFrame, id: str = "doc_id", text: str = "text",
-                  templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
+                  templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.8,
+                  names: Mapping[str, list[list[str]]] = {}) -> DataFrame:
     """One row per licence text found: the document's id, ``licence``, ``template`` (its place
     in the licence's list), ``coverage`` (share of the template's words present, in order, at
     least ``least``) and the span in the text: ``start``, ``end`` in characters.
 
+    ``names`` holds groups of spellings per licence: where a template has one of a group, the
+    span must too.  Where texts of several licences fit the same words, only the best is reported.
+
     Case and punctuation don't matter.  A template that repeats in a document is reported at
     each place.  Documents without a licence, NULL and empty texts give no rows; repeated rows
     are reported each.  The templates go to every task, so they should stay in the thousands.
     Templates of fewer than three words are never found."""
     require(docs, id, text)
     listed = [(name, k, _template(t)) for name, texts in templates.items() for k, t in enumerate(texts)]
+    needed = [_needed(names.get(name, []), t) for name, _, t in listed]
     prints, owner, at = _index([t for _, _, t in listed])
+    sizes = np.array([len(t) for _, _, t in listed], np.int64)
 
     def search(ids: pa.Array, texts: pa.Array) -> Iterator[tuple]:
         for first, end, data, offsets in text_chunks(texts):
             plain = _PLAIN[data]
             starts, ends, begins = word_bounds(plain, offsets)
-            names = word_hashes(plain, starts, ends)
-            triples = _triples(names)
+            hashed = word_hashes(plain, starts, ends)
+            triples = _triples(hashed)
             if not len(triples) or not len(prints):
                 continue
             low = np.searchsorted(prints, triples)
@@ -149,23 +161,40 @@ def find_licences(docs: DataFrame, id: str = "doc_id", text: str = "text",
             place = np.repeat(hits, many)
             entry = np.repeat(low[hits], many) + np.arange(int(many.sum())) - np.repeat(np.cumsum(many) - many, many)
             doc = np.searchsorted(begins, place, "right") - 1
+            # The part of the document that an alignment looks at must have room for enough words.
+            reach = 2 * (1 + sizes[owner[entry]] // 10)
+            low, high = place - at[entry] - reach, place - at[entry] + sizes[owner[entry]] + reach
+            room = np.minimum(high, begins[doc + 1]) - np.maximum(low, begins[doc])
+            fits = np.flatnonzero(room >= least * sizes[owner[entry]])
+            place, entry, doc = place[fits], entry[fits], doc[fits]
             order = np.lexsort((place - at[entry], owner[entry], doc))
-            last, aligned = None, defaultdict(list)
+            last, aligned = None, defaultdict(lambda: defaultdict(list))
             for d, t, diagonal in zip(doc[order].tolist(), owner[entry][order].tolist(), (place - at[entry])[order].tolist()):
                 template = listed[t][2]
                 band = 1 + len(template) // 10
                 if last and last[:2] == (d, t) and diagonal - last[2] <= band:
                     continue  # the band around the first of these diagonals covers this one
                 last = (d, t, diagonal)
-                found = align(template, names[begins[d]:begins[d + 1]], diagonal - int(begins[d]), 2 * band)
-                if len(found) >= least * len(template):
-                    aligned[d, t].append((-len(found), found[-1] - found[0], found[0], found[-1]))
-            for (d, t), spans in aligned.items():
-                licence, number, template = listed[t]
-                for found, _, a, b in _apart(spans):
-                    a, b = starts[begins[d] + a], ends[begins[d] + b]
+                words = hashed[begins[d]:begins[d + 1]]
+                start = diagonal - int(begins[d])
+                near = words[max(0, start - 2 * band):max(0, start + len(template) + 2 * band)]
+                if not _named(needed[t], near) or np.isin(template, near).sum() < least * len(template):
+                    continue  # no alignment here can pass
+                found = align(template, words, start, 2 * band)
+                if len(found) < least * len(template):
+                    continue
+                # A version at the end may be spelled otherwise, in the place of words without partner.
+                end = found[-1] + 1 + min(2, len(template) - len(found))
+                if _named(needed[t], words[found[0]:end]):
+                    aligned[d][t].append((-len(found), found[-1] - found[0], found[0], found[-1], found))
+            for d, by_template in aligned.items():
+                spans = [(t, listed[t][0], len(listed[t][2]) - len(span[4]), span[4])
+                         for t, own in by_template.items() for span in _apart(own)]
+                for t, licence, missing, found in _best_fitting(spans):
+                    a, b = starts[begins[d] + found[0]], ends[begins[d] + found[-1]]
                     start = _characters(data[offsets[d]:a])
-                    yield ids[first + d].as_py(), licence, number, -found / len(template), start, start + _characters(data[a:b])
+                    yield (ids[first + d].as_py(), licence, listed[t][1], len(found) / (len(found) + missing), start,
+                           start + _characters(data[a:b]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
