@@ -59,8 +59,26 @@ def licences_of(spark, texts):
     return [sorted(found[i]) for i in range(len(texts))]
 
 
+def test_every_template_is_found_as_its_own_licence(spark):
+    listed = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "LGPL-2.1", "AGPL-3.0", "MPL-2.0", "ISC", "CC-BY-4.0", "CC-BY-SA-4.0",
+            "CC0-1.0", "Unlicense"} <= set(TEMPLATES)
+    for (name, text), found in zip(listed, licences_of(spark, [text for _, text in listed])):
+        assert found == [name], (name, text[:100], found)
+
+
 def test_whole_texts_are_covered_to_their_end(spark):
     for name, end in (("MIT", "DEALINGS IN THE SOFTWARE"), ("GPL-3.0", "why-not-lgpl.html")):
         text = max(TEMPLATES[name], key=len)
         rows = find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
         assert any(r.coverage == 1 and end in text[r.start:r.end] for r in rows)
+
+
+def test_names_and_versions_tell_licences_apart(spark):
+    gpl = TEMPLATES["GPL-3.0"][1]
+    assert licences_of(spark, [
+        "This work is licensed under the GNU General Public License, version 2.",
+        gpl.replace("version 3", "version 2"), gpl.replace("General", "Lesser General"),
+        "This work is licensed under the GNU General Public License, version 7.", "Licensed under CC BY-NC 9.0.",
+        "Released under the MIT License or licensed under the Apache License, Version 2.0.",
+    ]) == [["GPL-2.0"], ["GPL-2.0"], ["LGPL-3.0"], [], [], ["Apache-2.0", "MIT"]]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.llm.expressions import require
-from tillage.llm.licence_templates import TEMPLATES
+from tillage.llm.licence_templates import NAMES, TEMPLATES
 from tillage.llm.wordhash import mix, text_chunks, word_bounds, word_hashes
 from tillage.sources.tables import read_table
 
@@ -129,7 +129,7 @@ def _characters(data: np.ndarray) -> int:
 
 def find_licences(docs: DataFrame, id: str = "doc_id", text: str = "text",
                   templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.8,
-                  names: Mapping[str, list[list[str]]] = {}) -> DataFrame:
+                  names: Mapping[str, list[list[str]]] = NAMES) -> DataFrame:
     """One row per licence text found: the document's id, ``licence``, ``template`` (its place
     in the licence's list), ``coverage`` (share of the template's words present, in order, at
     least ``least``) and the span in the text: ``start``, ``end`` in characters.
