@@ -82,3 +82,15 @@ def test_names_and_versions_tell_licences_apart(spark):
         "This work is licensed under the GNU General Public License, version 7.", "Licensed under CC BY-NC 9.0.",
         "Released under the MIT License or licensed under the Apache License, Version 2.0.",
     ]) == [["GPL-2.0"], ["GPL-2.0"], ["LGPL-3.0"], [], [], ["Apache-2.0", "MIT"]]
+
+
+def test_edited_short_notices(spark):
+    assert licences_of(spark, [
+        "Licensed under the Apache Software License, Version 2.0", "Licensed under the Apache License 2.0",
+        "This work is licensed under the GNU General Public License v3",
+    ]) == [["Apache-2.0"], ["Apache-2.0"], ["GPL-3.0"]]
+    # Made-up templates; the documents share two runs of three words with theirs.
+    templates = {str(i): [" ".join(f"w{i}x{k}" for k in range(10))] for i in range(40)}
+    texts = [" ".join("other" if k in (3, 6) else word for k, word in enumerate(t.split())) for t, in templates.values()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(int(r.licence) for r in find_licences(docs, templates=templates).collect()) == list(range(40))

@@ -31,7 +31,7 @@ SHINGLE = 3
 #: Any shared run of SHINGLE + WINNOW - 1 = 5 words holds a fingerprint.
 WINNOW = 3
 #: Templates of up to so many words keep every triple: edits may leave them no longer run.
-SHORT = 0
+SHORT = 64
 
 #: Letters and digits, lower-cased from A to Z; bytes of other scripts as they are; all else is blank.
 _PLAIN = np.full(256, 32, np.uint8)
