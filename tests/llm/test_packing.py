@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -61,6 +61,30 @@ def test_fillings_use_every_piece_and_waste_little():
     assert packing.plan_fillings({6: 1, 3: 1, 2: 2}, 10) == [([6, 2, 2], 1), ([3], 1)]
 
 
+def fewest_sequences(lengths, capacity):
+    """By trying every order, as (sequences, ids in the last) per subset."""
+    best = [(1, 0)] + [None] * (2 ** len(lengths) - 1)
+    for subset in range(1, len(best)):
+        ends = []
+        for k, n in enumerate(lengths):
+            if subset >> k & 1:
+                used, end = best[subset ^ 1 << k]
+                ends.append((used, end + n) if end + n <= capacity else (used + 1, n))
+        best[subset] = min(ends)
+    return best[-1][0]
+
+
+def test_packings_are_the_smallest():
+    rng = random.Random(3)
+    cases = [([8, 7, 7, 7, 5, 3, 3, 3, 2, 2], 12)]
+    cases += [([rng.randint(3, 25) for _ in range(10)], 40) for _ in range(150)]
+    for lengths, capacity in cases:
+        plan = packing.plan_fillings(Counter(lengths), capacity)
+        assert Counter(n for own, times in plan for n in own * times) == Counter(lengths)
+        assert sum(times for _, times in plan) == fewest_sequences(lengths, capacity), lengths
+    assert packing.plan_fillings({1: 5000}, 2048) == [([1] * 2048, 2), ([1] * 904, 1)]
+
+
 def test_repeated_rows_and_extra_columns(spark):
     pieces = spark.createDataFrame([(5, {"a": 1}, 7)] * 40 + [(3, None, 7)] * 9, "length int, tags map<string,int>, offset int")
     rows = packing.pack(pieces.repartition(4), 10).collect()

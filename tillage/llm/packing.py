@@ -1,16 +1,16 @@
 """Packing documents into training sequences by bin completion.
 
-A sequence is filled around the longest piece left: a branch-and-bound search
-looks for the set of shorter pieces that wastes the least room, starting from the
-best-fit filling and leaving branches that cannot beat it.  The search needs only
-how many pieces of each length there are, at most one number per possible length
-whatever the corpus, and applies each filling as often as the counts allow.  Spark
+The search branches over the fillings of the longest piece left, the one that wastes
+the least room first, and leaves branches that cannot beat the best packing so far; a
+best-fit packing is the first to beat.  It needs only how many pieces of each length
+there are, at most one number per possible length whatever the corpus, and applies
+each filling as often as the counts allow before it tries single uses.  Spark
 then hands the pieces of each length to the places planned for them."""
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +27,8 @@ from tillage.sources.tables import read_table
 
 #: Branches looked at for one filling; the best filling found so far is used after that.
 BRANCHES = 5000
+#: Branches looked at, over all fillings, to improve on the first packings where they may not be the smallest.
+REVISED = 200_000
 
 
 def token_pieces(docs: DataFrame, capacity: int, id: str = "doc_id", text: str = "text",
@@ -64,32 +66,125 @@ def token_pieces(docs: DataFrame, capacity: int, id: str = "doc_id", text: str =
             .mapInArrow(run, "doc long, piece int, start long, length long, ids binary").withColumnRenamed("doc", id))
 
 
-def _filling(counts: np.ndarray, room: int) -> list[int]:
-    """Lengths, longest first, that fill ``room`` with the least waste found."""
+def _filling(counts: np.ndarray, room: int) -> tuple[list[int], int]:
+    """Lengths, longest first, that fill ``room`` with the least waste found, and the branches looked at."""
     lengths = np.flatnonzero(counts).tolist()
-    reach = np.cumsum([n * int(counts[n]) for n in lengths]).tolist()  # ids in all pieces up to a length
+    spare = counts[lengths].tolist()
+    reach = np.cumsum([n * c for n, c in zip(lengths, spare)]).tolist()  # ids in all pieces up to a length
     best: list[int] = []
-    waste, branches = room + 1, 0
-
-    def search(left: int, top: int, chosen: list[int]) -> None:
-        """``top``: places in ``lengths`` that may still be used.  The first descent is best-fit."""
-        nonlocal best, waste, branches
-        if left < waste:
-            best, waste = list(chosen), left
-        k = min(top, bisect_right(lengths, left))
-        while k and waste and branches < BRANCHES:
+    chosen: list[int] = []
+    left = waste = room
+    k, branches = bisect_right(lengths, room), 0  # only places below k may still be used
+    while waste and branches < BRANCHES:
+        if k and left - reach[k - 1] < waste:  # else all that is left of these lengths can't fill enough
             k -= 1
-            if left - reach[k] >= waste:  # all that is left of these lengths can't fill enough
-                return
-            n = lengths[k]
-            if chosen.count(n) < counts[n]:
+            if spare[k]:
                 branches += 1
-                chosen.append(n)
-                search(left - n, k + 1, chosen)
-                chosen.pop()
+                chosen.append(k)
+                spare[k] -= 1
+                left -= lengths[k]
+                if left < waste:
+                    best, waste = list(chosen), left
+                k = min(k + 1, bisect_right(lengths, left))
+        elif chosen:
+            k = chosen.pop()
+            spare[k] += 1
+            left += lengths[k]
+        else:
+            break
+    return [lengths[k] for k in best], branches
 
-    search(room, len(lengths), [])
-    return best
+
+def _undominated(counts: np.ndarray, room: int, spent: list[int]) -> Iterator[list[int]]:
+    """Fillings of ``room`` in which no piece or pair can give way to a longer free piece."""
+    lengths = np.flatnonzero(counts[:room + 1]).tolist()
+    spare = counts[lengths].tolist()
+
+    def free(least: int, most: int) -> bool:
+        return any(spare[k] for k in range(bisect_left(lengths, least), bisect_right(lengths, most)))
+
+    chosen: list[int] = []
+    left, k = room, len(lengths)
+    while True:
+        if not free(1, left):
+            own = [lengths[c] for c in chosen]
+            kinds = sorted(set(own))
+            pairs = {x + y for x in kinds for y in kinds if x != y or own.count(x) > 1}
+            if not any(free(x + 1, x + left) for x in kinds) and not any(free(x, x + left) for x in pairs):
+                yield own
+        while not k or not any(spare[:k]):
+            if not chosen:
+                return
+            k = chosen.pop()
+            spare[k] += 1
+            left += lengths[k]
+        k -= 1
+        while not spare[k]:
+            k -= 1
+        spent[0] += 1
+        chosen.append(k)
+        spare[k] -= 1
+        left -= lengths[k]
+        k = min(k + 1, bisect_right(lengths, left))
+
+
+def _steps(left: np.ndarray, capacity: int, spent: list[int]) -> Iterator[tuple[list[int], int]]:
+    """Ways to fill sequences around the longest piece left: (lengths, number of sequences)."""
+    longest = int(np.flatnonzero(left)[-1])
+    others = left.copy()
+    others[longest] -= 1
+
+    def times(lengths: list[int]) -> int:
+        kinds, need = np.unique(lengths, return_counts=True)
+        return int((left[kinds] // need).min())
+
+    filling, branches = _filling(others, capacity - longest)
+    spent[0] += branches + 100  # a step costs about as much as 100 branches
+    first = [longest, *filling]
+    yield first, times(first)
+    if times(first) > 1:
+        yield first, 1
+    for filling in _undominated(others, capacity - longest, spent):
+        lengths = [longest, *filling]
+        if lengths != first:
+            yield from ((lengths, n) for n in sorted({times(lengths), 1}, reverse=True))
+
+
+def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """The packing that puts each piece, longest first, where it leaves the least room."""
+    rooms: list[int] = []
+    filled: dict[int, list[tuple[list[int], int]]] = {}
+    for n in np.flatnonzero(counts)[::-1].tolist():
+        count = int(counts[n])
+        while count:
+            k = bisect_left(rooms, n)
+            room = rooms[k] if k < len(rooms) else capacity
+            lengths, there = filled[room].pop() if k < len(rooms) else ([], count)
+            each = min(room // n, count)
+            times = min(there, count // each)
+            if k < len(rooms):
+                if times < there:
+                    filled[room].append((lengths, there - times))
+                elif not filled[room]:
+                    del rooms[k]
+            rest = room - each * n
+            if not filled.setdefault(rest, []):
+                insort(rooms, rest)
+            filled[rest].append((lengths + [n] * each, times))
+            count -= each * times
+    return [group for groups in filled.values() for group in groups]
+
+
+def _fewest(counts: np.ndarray, capacity: int) -> int:
+    """A number of sequences that no packing can go below: pieces over half the capacity lie
+    apart, and of the others of at least some length only so many ids fit beside them."""
+    half = capacity // 2
+    number, ids = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
+    least = np.arange(half + 1)
+    beside = number[capacity - least] - number[half]
+    room = beside * capacity - (ids[capacity - least] - ids[half])
+    small = ids[half] - np.where(least > 0, ids[least - 1], 0)
+    return int((number[-1] - number[half] + np.maximum(0, -((room - small) // capacity))).max())
 
 
 def plan_fillings(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
@@ -97,17 +192,34 @@ def plan_fillings(counts: dict[int, int], capacity: int) -> list[tuple[list[int]
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
-    plan = []
-    while left.any():
-        longest = int(np.flatnonzero(left)[-1])
-        left[longest] -= 1
-        lengths = [longest, *_filling(left, capacity - longest)]
-        left[longest] += 1
-        kinds, need = np.unique(lengths, return_counts=True)
-        times = int((left[kinds] // need).min())
-        left[kinds] -= need * times
-        plan.append((lengths, times))
-    return plan
+    if not left.any():
+        return []
+    best, fewest = _best_fit(left, capacity), _fewest(left, capacity)
+    most = sum(times for _, times in best)  # the first packing searched may be as large as the best-fit one
+    plan: list[tuple[list[int], int]] = []
+    spent, limit, used = [0], math.inf, 0
+    ways = [_steps(left, capacity, spent)]
+    while ways and most >= fewest and spent[0] < limit:
+        step = next(ways[-1], None)
+        if step:
+            plan.append(step)
+            np.subtract.at(left, step[0], step[1])
+            used += step[1]
+            if left.any() and used + _fewest(left, capacity) <= most:
+                ways.append(_steps(left, capacity, spent))
+                continue
+            if not left.any() and used <= most:
+                best, most = list(plan), used
+            if limit == math.inf:
+                limit = spent[0] + REVISED
+            most = min(most, sum(times for _, times in best) - 1)
+        else:
+            ways.pop()
+        if plan:
+            lengths, times = plan.pop()
+            np.add.at(left, lengths, times)
+            used -= times
+    return best
 
 
 def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
