@@ -32,7 +32,6 @@ def test_pieces_rebuild_the_token_ids(spark):
     texts = [None, "", " ", "Hello, wörld!  \n\n x", "<|endoftext|> it's 123", "a" * 3000, "日本 " * 50]
     texts += [" ".join(rng.choice(["the", "Über", "x1", "...", "\n"]) for _ in range(rng.randint(1, 300))) for _ in range(30)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = packing.packed(docs, 64).collect()
     for doc, text in enumerate(texts):

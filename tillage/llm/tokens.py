@@ -13,6 +13,8 @@ import tiktoken
 #: Where the vocabulary cuts texts into pre-tokens.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The special token; its id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 
 
 def default_vocabulary() -> str:
@@ -22,14 +24,15 @@ def default_vocabulary() -> str:
 
 @cache
 def encoder(path: str) -> tiktoken.Encoding:
-    """The encoder of a rank file (base64 token and rank per line), loaded once per process.
-    Strings that look like special tokens are ordinary text."""
+    """The encoder of a rank file (base64 token and rank per line), loaded once per process."""
     system, name = pyarrow.fs.FileSystem.from_uri(path)
     with system.open_input_stream(name) as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.read().splitlines())}
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
 def token_ids(path: str, text: str | None) -> np.ndarray:
-    """Ids of a text as unsigned 32-bit numbers; NULL has none."""
-    return np.array(encoder(path).encode_ordinary(text or ""), "<u4")
+    """Ids of a text as unsigned 32-bit numbers; NULL has none.  The special
+    token's text gives its single id."""
+    return np.array(encoder(path).encode(text or "", allowed_special="all"), "<u4")
