@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from tillage.llm.toolcalls import linked_tool_calls
+from tillage.llm.toolcalls import chat_records, linked_tool_calls
 
 CALLS = "conv_id long, turn int, call_id string, name string, arguments string, after array<string>, place int"
 RESULTS = "conv_id long, turn int, call_id string, content string"
@@ -52,3 +52,17 @@ def test_long_and_delayed_chains(spark):
     place = {(r.conv_id, r.call_id): tuple(r.place) for r in rows}
     for conv, _, call, _, _, (needs,) in calls:
         assert (conv, needs) not in place or place[conv, needs] < place[conv, call]
+
+
+def test_further_results_and_system_turns_stay(spark):
+    # A chat made up for the test.
+    calls = spark.createDataFrame([(1, 1, "a", "search", '{"query": "q"}', [], 9)], CALLS)
+    results = spark.createDataFrame([(1, 2, "a", "first"), (1, 2, "a", "first"), (1, 3, "a", "again"), (1, 4, "b", "cut off"),
+                                     (None, 5, None, "lost")], RESULTS)
+    system = spark.createDataFrame([(1, 0, "Be brief.")], "conv_id long, turn int, content string")
+    rows = chat_records(calls, results, SCHEMAS, system).collect()
+    assert sorted((r.turn, r.status, r.record) for r in rows) == [
+        (0, "system", '{"content":"Be brief.","role":"system"}'),
+        (1, "linked", '{"arguments":{"query":"q"},"id":"a","name":"search","result":"first"}'),
+        (2, "repeated", '{"id":"a","result":"first"}'), (3, "repeated", '{"id":"a","result":"again"}'),
+        (4, "orphan", '{"id":"b","result":"cut off"}'), (5, "orphan", '{"result":"lost"}')]

@@ -95,3 +95,30 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
         .when(F.col("answer").isNull(), "unanswered").otherwise("linked").alias("status"),
         F.col("answer.turn").alias("result_turn"), (F.size("errors") == 0).alias("valid"), "errors",
         F.when(F.size("errors") == 0, record).alias("record"))
+
+
+def chat_records(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping], system: DataFrame) -> DataFrame:
+    """The rows of ``linked_tool_calls``, and one for each result and system turn that these leave out.
+
+    ``system``: conv_id, turn, content.  ``status`` of the added rows is repeated (a further result
+    of a call), orphan (a result without a call) or system; ``record`` holds their content as
+    canonical JSON.  ``place`` puts system turns at their turn and results at theirs."""
+    require(system, "conv_id", "turn", "content")
+    linked = linked_tool_calls(calls, results, schemas)
+    given = results.select("conv_id", "call_id", "turn", "content")
+    # Equal results of a call are counted, so that all but one of them are further results.
+    counted = given.groupBy("conv_id", "call_id", "turn", "content").agg(F.count("*").alias("n"))
+    first = stored(given.where("conv_id is not null and call_id is not null").groupBy("conv_id", "call_id")
+                   .agg(F.min(F.struct("turn", "content")).alias("first")))
+    known = stored(calls.select("conv_id", "call_id").distinct().withColumn("known", F.lit(True)))
+    judged = counted.join(first, ["conv_id", "call_id"], "left").join(known, ["conv_id", "call_id"], "left")
+    used = F.col("known").isNotNull() & F.struct("turn", "content").eqNullSafe(F.col("first"))
+    spare = (judged.withColumn("n", F.col("n") - used.cast("int")).where("n > 0")
+             .withColumn("status", F.when(F.col("known").isNull(), "orphan").otherwise("repeated"))
+             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n"))))
+    result = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result")))
+    turns = system.select("conv_id", F.lit(None).cast("string").alias("call_id"), "turn", F.lit("system").alias("status"),
+                          F.to_json(F.struct("content", F.lit("system").alias("role"))).alias("record"))
+    added = spare.select("conv_id", "call_id", "turn", "status", result.alias("record")).unionByName(turns)
+    place = F.struct(F.coalesce("turn", F.lit(0)).cast("long").alias("turn"), F.lit(0).alias("step"))
+    return linked.unionByName(added.withColumn("place", place), allowMissingColumns=True)
