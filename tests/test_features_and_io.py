@@ -26,7 +26,24 @@ def test_frequency_index_and_one_hot_example(spark):
         "k", "v_indexed", features.one_hot(F.col("v_indexed"), 3).alias("enc")).collect()}
     assert got == {1: (0.0, [1.0, 0.0]), 2: (0.0, [1.0, 0.0]), 3: (2.0, [0.0, 0.0]),
                    4: (1.0, [0.0, 1.0]), 5: (None, None)}
-    assert out.where("k = 1").select(features.one_hot(F.col("v_indexed"), 1)).first()[0] == []
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a"), (2, "a"), (3, None)]])
+def test_one_hot_needs_two_levels(spark, rows):
+    df = spark.createDataFrame(rows, "k int, v string")
+    with pytest.raises(ValueError, match="two levels in v"):
+        features.apply_indexers(features.fit_indexers(df, ["v"]), df, ["v"], encoded=True)
+
+
+def test_small_level_tables_spare_the_rows_a_shuffle(spark, sf001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100k")  # below the size of the table
+    try:
+        plan = houses.index_categories(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert plan.count("BroadcastHashJoin") == len(houses.CATEGORICAL) and "hashpartitioning" not in plan
 
 
 def test_stored_indexers_reproduce_and_refuse_overwrite(spark):

@@ -4,10 +4,13 @@ pairs would."""
 from __future__ import annotations
 
 import os
+import random
 from difflib import SequenceMatcher
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
@@ -43,6 +46,20 @@ def test_odd_strings_equal_brute_force(spark):
     assert_same_rows(got, brute_force(values), rel=1e-12)
 
 
+def test_few_candidates_among_random_words(spark):
+    """Also with misspellings (letters dropped or swapped) planted among the words."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices(ascii_lowercase, k=rng.randint(5, 13))) for _ in range(1200)]
+    for w in words[:300]:
+        k = rng.randrange(len(w) - 1)
+        words.append(w[:k] + w[k + 1:] if rng.random() < 0.5 else w[:k] + w[k + 1] + w[k] + w[k + 2:])
+    df = spark.createDataFrame([(w,) for w in words], "town string")
+    values = df.distinct().select(F.col("town").alias("v"), F.length("town").alias("len"))
+    n = values.count()
+    assert similarity.candidate_pairs(values, 0.85).count() < 0.002 * n * (n - 1) / 2
+    assert_same_rows(spark_rows(similarity.similar_values(df, "town")), brute_force(words), rel=1e-12)
+
+
 def test_plan_has_no_cartesian_product(spark, sf001):
     plan = houses.similar_values(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

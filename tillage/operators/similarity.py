@@ -6,19 +6,21 @@ substring (ties: earliest in a, then in b), and recursing on the parts left
 and right of it.  The score is not an edit distance and is not symmetric, so
 pairs are oriented ``value_a < value_b``.
 
-Candidate pairs come from a prefix-filtered self-join (Chaudhuri, Ganti and
-Kaushik, 2006), never from all pairs:
-
-* M is at most the overlap of the two strings' character multisets, written as
-  sets of (character, occurrence) tokens;
-* a score of at least t needs ``2 min(la, lb) >= t (la + lb)``, so partner
-  lengths differ by at most a ratio r = t / (2 - t), and then the overlap must
-  be at least alpha * len for both strings, alpha = t (1 + r) / 2;
-* ordering tokens globally from rarest to commonest, two strings with that
-  overlap must share a token among their first ``len - ceil(alpha len) + 1``.
-
-So only strings sharing a rare prefix token meet; the exact score runs in an
-Arrow-batched pandas UDF on those candidates.  The filters are lossless.
+Candidate pairs come from an index on short substrings (grams), never from all pairs.
+Let s be the two lengths together and u = s - 2M the characters left unmatched.  A score
+of at least t means u <= (1 - t) s, and partner lengths differ by at most the ratio
+r = t / (2 - t).  The matched characters keep their order, so
+
+* at least r * len characters of either string are shared;
+* each unmatched character breaks few bigrams: at least
+  len * (3t - 2) / (2 - t) - 1 bigrams of either string are shared.
+
+With grams ordered from rarest to commonest, strings that share T of their n grams
+have c common ones among their first n - T + c (prefix filtering: Chaudhuri, Ganti and
+Kaushik, 2006).  Short values are indexed by pairs of such bigrams, which few values
+have in common, long ones by single bigrams, and the very shortest by characters.  The edit distance,
+never above u, then leaves few candidates to the exact score, an Arrow-batched pandas
+UDF.  No similar pair is lost.
 """
 
 from __future__ import annotations
@@ -26,10 +28,14 @@ from __future__ import annotations
 from difflib import SequenceMatcher
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Longer values are indexed by single bigrams, as they have too many pairs of them.
+LONG = 40
+SLACK = 1e-9
+
 
 def match_ratio(a: str, b: str) -> float:
     """The matching-characters ratio of ``a`` against ``b``, without the
@@ -44,31 +50,55 @@ def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([match_ratio(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
+def _shared(length, size: int, t: float):
+    """Grams of ``size`` characters that a value of this length shares with any similar one, at least
+    (numbers or Columns)."""
+    return length * t / (2.0 - t) if size == 1 else length * (3.0 * t - 2.0) / (2.0 - t) - 1.0
+
+
+def _keys(values: DataFrame, size: int, together: int, t: float) -> DataFrame:
+    """(``v``, ``len``, ``key``): sets of ``together`` grams among the rarest of each value."""
+    places = F.sequence(F.lit(1), F.col("len") - size + 1)
+    grams = values.where(F.col("len") >= size).select(
+        "v", "len", F.explode(F.transform(places, lambda p: F.substring(F.col("v"), p, F.lit(size)))).alias("gram"))
+    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    ranked = grams.join(counts, "gram").groupBy("v", "len").agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("grams"))
+    first = F.col("len") - size + 1 - F.ceil(_shared(F.col("len"), size, t) - SLACK).cast("int") + together
+    rare = ranked.select("v", "len", F.slice(F.col("grams.gram"), 1, F.greatest(first, F.lit(0))).alias("rare"))
+    if together == 1:
+        keys = F.col("rare")
+    else:
+        later = lambda gram, place: F.transform(F.slice("rare", place + 2, F.size("rare")), lambda other: F.concat(gram, other))
+        keys = F.flatten(F.transform("rare", later))
+    return rare.select("v", "len", F.explode(F.array_distinct(keys)).alias("key"))
+
+
+def candidate_pairs(values: DataFrame, t: float) -> DataFrame:
+    """(``value_a`` < ``value_b``) among distinct values (``v``, ``len``), with every pair that scores ``t`` or more."""
+    # The shortest values that share one and two bigrams with all similar ones.
+    one, two = (next((n for n in range(1, LONG + 1) if _shared(n, 2, t) > need - 1 + SLACK), LONG + 1) for need in (1, 2))
+    least = F.ceil(F.col("len") * t / (2.0 - t) - SLACK)  # the shortest partner
+    kinds = [(1, 1, least < one), (2, 1, (F.col("len") >= one) & (least < two) | (F.col("len") > LONG)),
+             (2, 2, (F.col("len") >= two) & (least <= LONG))]
+    if one > LONG:  # bigrams can't be relied on
+        kinds = [(1, 1, F.lit(True))]
+    keys = None
+    for number, (size, together, fits) in enumerate(kinds):
+        own = _keys(values.where(fits), size, together, t).withColumn("kind", F.lit(number))
+        keys = own if keys is None else keys.unionByName(own)
+    other = keys.select("kind", "key", F.col("v").alias("value_b"), F.col("len").alias("lb"))
+    total = F.col("len") + F.col("lb")
+    most = F.floor((1.0 - t) * total + SLACK).cast("int")
+    near = F.call_function("levenshtein", F.col("v"), F.col("value_b"), most) >= 0
+    return (keys.join(other, ["kind", "key"]).where(F.col("v") < F.col("value_b"))
+            .where((2 * F.least("len", "lb") >= (t - SLACK) * total) & near)
+            .select(F.col("v").alias("value_a"), "value_b").distinct())
+
+
 def similar_values(df: DataFrame, column: str, threshold: float = 0.85) -> DataFrame:
     """Pairs (``value_a`` < ``value_b``) of distinct non-null values with
     ``threshold <= score < 1``, with their ``score``."""
-    t = threshold
-    ratio = t / (2.0 - t)
-    alpha = t * (1.0 + ratio) / 2.0 - 1e-9
-    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull()).distinct() \
-        .withColumn("len", F.length("v"))
-    # one token per (character, occurrence number) -- a multiset as a set
-    chars = values.select("v", "len", F.posexplode(F.regexp_extract_all("v", F.lit("(?s)(.)"), 1))
-                          .alias("pos", "ch"))
-    # occurrence number of each character within its string; both windows
-    # share the partitioning by value left by the distinct, so no shuffle
-    by_char = Window.partitionBy("v").orderBy("ch", "pos")
-    occ = F.row_number().over(by_char) - F.rank().over(Window.partitionBy("v").orderBy("ch")) + 1
-    tokens = chars.select("v", "len", F.concat_ws("\u0001", "ch", occ.cast("string")).alias("tok"))
-    freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(freq, "tok").withColumn(
-        "r", F.row_number().over(Window.partitionBy("v").orderBy("df", "tok")))
-    prefix_len = F.col("len") - F.ceil(F.lit(alpha) * F.col("len")) + 1
-    prefix = ranked.where(F.col("r") <= prefix_len).select("v", "len", "tok")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cand = a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.v") < F.col("b.v"))) \
-        .select(F.col("a.v").alias("value_a"), F.col("b.v").alias("value_b"),
-                F.col("a.len").alias("la"), F.col("b.len").alias("lb")).distinct()
-    cand = cand.where(2 * F.least("la", "lb") >= F.lit(t - 1e-12) * (F.col("la") + F.col("lb")))
-    scored = cand.select("value_a", "value_b", _ratio_udf("value_a", "value_b").alias("score"))
-    return scored.where((F.col("score") >= F.lit(t)) & (F.col("score") < 1.0))
+    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull()).distinct().withColumn("len", F.length("v"))
+    pairs = candidate_pairs(values, threshold)
+    scored = pairs.select("value_a", "value_b", _ratio_udf("value_a", "value_b").alias("score"))
+    return scored.where((F.col("score") >= F.lit(threshold)) & (F.col("score") < 1.0))
