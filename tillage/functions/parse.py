@@ -42,6 +42,26 @@ def to_number(c) -> Column:
     return F.when(first.isin(*NUMBER_STARTS) & t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def given(c, missing=("", "NA", "n/a")) -> Column:
+    """Trimmed text, NULL where it stands for a missing value."""
+    t = strip(c)
+    return F.when(~t.isin(*missing), t)
+
+
+def to_whole(c) -> Column:
+    """A decimal number without fraction (``3``, ``3.0``) as a bigint; other text,
+    numbers out of range and NULL give NULL."""
+    t = strip(c)
+    exact = F.when(to_number(t).isNotNull(), t.try_cast("decimal(38,10)"))
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
+def midnight_date(c) -> Column:
+    """``yyyy-mm-dd 00:00`` text to a date; NULL when it does not parse."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00$"), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+
+
 def to_interest(c) -> Column:
     """Search-interest text: ``<1`` reads as 0, otherwise as :func:`to_number`."""
     t = strip(c)

@@ -102,3 +102,18 @@ def similar_values(df: DataFrame, column: str, threshold: float = 0.85) -> DataF
     pairs = candidate_pairs(values, threshold)
     scored = pairs.select("value_a", "value_b", _ratio_udf("value_a", "value_b").alias("score"))
     return scored.where((F.col("score") >= F.lit(threshold)) & (F.col("score") < 1.0))
+
+
+def corrections(counts: DataFrame, threshold: float = 0.85) -> DataFrame:
+    """Values (``value``, with its number of rows ``n``) that resemble a more frequent one:
+    ``value``, ``correction``, ``score`` and ``n``.  The correction is the most frequent
+    similar value, of equals the first in code-point order; it is not corrected again."""
+    pairs = similar_values(counts, "value", threshold)
+    both = pairs.select(F.inline(F.array(
+        F.struct(F.col("value_a").alias("value"), F.col("value_b").alias("correction"), "score"),
+        F.struct(F.col("value_b").alias("value"), F.col("value_a").alias("correction"), "score"))))
+    other = counts.select(F.col("value").alias("correction"), F.col("n").alias("times"))
+    best = both.join(other, "correction").groupBy("value").agg(
+        F.min(F.struct((-F.col("times")).alias("rank"), "correction", "score")).alias("best"))
+    return best.join(counts, "value").where(-F.col("best.rank") > F.col("n")).select(
+        "value", "best.correction", "best.score", "n")

@@ -40,3 +40,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored as Parquet at ``path``, which must not exist, and read back.
+
+    Spark knows the size of a table read from files, so it broadcasts small ones."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
