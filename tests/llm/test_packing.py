@@ -29,7 +29,7 @@ def lay_out(rows, capacity):
 
 def test_pieces_rebuild_the_token_ids(spark):
     rng = random.Random(5)
-    texts = [None, "", " ", "Hello, wörld!  \n\n x", "<|endoftext|> it's 123", "a" * 3000, "日本 " * 50]
+    texts = [None, "", " ", "Hello, wörld!  \n\n x", "<|endoftext|> it's 123", "a" * 3000, "日本 " * 50, " " * 1_000_000]
     texts += [" ".join(rng.choice(["the", "Über", "x1", "...", "\n"]) for _ in range(rng.randint(1, 300))) for _ in range(30)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)

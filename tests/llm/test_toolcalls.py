@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import random
+from collections import Counter
 
 from tillage.llm.toolcalls import chat_records, linked_tool_calls
 
@@ -66,3 +68,47 @@ def test_further_results_and_system_turns_stay(spark):
         (1, "linked", '{"arguments":{"query":"q"},"id":"a","name":"search","result":"first"}'),
         (2, "repeated", '{"id":"a","result":"first"}'), (3, "repeated", '{"id":"a","result":"again"}'),
         (4, "orphan", '{"id":"b","result":"cut off"}'), (5, "orphan", '{"result":"lost"}')]
+
+
+def plain_errors(name, arguments):
+    if name != "search":
+        return ["unknown tool"]
+    wrong = [] if "query" in arguments else ["missing query"]
+    for field, kind in (("query", str), ("limit", int), ("order", str)):
+        if field in arguments and type(arguments[field]) is not kind:
+            wrong.append(f"{field} is not of type {'integer' if kind is int else 'string'}")
+    if arguments.get("order", "new") not in ("new", "old"):
+        wrong.append("order is not a listed value")
+    return sorted(wrong)
+
+
+def test_every_text_can_be_rebuilt(spark):
+    """Random made-up chats: arguments and results of all calls, invalid ones included, equal
+    those that a plain pass over the lists finds."""
+    rng = random.Random(4)
+    values = {"query": ["q", "x" * 200_000, 5], "limit": [3, "3", 2.5], "order": ["new", "up"]}
+    calls, results = [], []
+    for k in range(400):
+        given = {f: rng.choice(v) for f, v in values.items() if rng.random() < 0.7}
+        calls.append((rng.randrange(20), k, f"c{k}", rng.choice(["search", "search", "fetch"]), json.dumps(given), []))
+        for _ in range(rng.choice([0, 1, 1, 2])):
+            results.append((calls[-1][0], k + rng.randint(1, 9), f"c{k}", rng.choice([None, "", "found", "y" * 100_000])))
+    results += [(99, 1, "c1", "of another chat")] * 2
+    system = spark.createDataFrame([], "conv_id long, turn int, content string")
+    got = chat_records(spark.createDataFrame([(*c, 9) for c in calls], CALLS).repartition(7),
+                       spark.createDataFrame(results, RESULTS), SCHEMAS, system).collect()
+    by = {r.call_id: r for r in got if r.name}
+    assert len(by) == len(calls) and len(got) == len(calls) + len(results) - sum(r.status == "linked" for r in by.values())
+    for conv, turn, call, name, arguments, _ in calls:
+        own = sorted(((t, c is not None, c) for v, t, i, c in results if (v, i) == (conv, call)), key=lambda r: r[:2] + (r[2] or "",))
+        row = by[call]
+        assert (row.conv_id, row.turn, row.arguments) == (conv, turn, arguments)
+        assert (row.result_turn, row.result) == ((own[0][0], own[0][2]) if own else (None, None))
+        assert sorted(row.errors) == plain_errors(name, json.loads(arguments)) and row.valid == (not row.errors)
+        if row.valid:
+            want = {"arguments": json.loads(arguments), "id": call, "name": name, "result": row.result}
+            want = {k: v for k, v in want.items() if v is not None}
+            assert row.record == json.dumps(want, sort_keys=True, separators=(",", ":"))
+    added = sorted((r.conv_id, r.call_id, r.turn, r.result or "") for r in got if not r.name)
+    kept = Counter((r.conv_id, r.call_id, r.result_turn, r.result or "") for r in by.values() if r.status == "linked")
+    assert added == sorted((Counter((v, i, t, c or "") for v, t, i, c in results) - kept).elements())

@@ -17,14 +17,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillage.llm.expressions import require
-from tillage.llm.tokens import default_vocabulary, encoder
+from tillage.llm.tokens import default_vocabulary, token_ids
 
 LEAF = 400
-#: No pre-token holds white space after anything else, so texts can be cut here.
-CUT = re.compile(r"(?<=\S)(?=\s)")
+#: No pre-token holds white space after anything else, so texts can be cut here.  To the vocabulary,
+#: the separators 1C to 1F are no white space.
+CUT = re.compile(r"(?<=[\S\x1C-\x1F])(?=[^\S\x1C-\x1F])")
+#: A leaf that edits have made this many times larger is cut again.
+GROWN = 4
 EDITS = "array<struct<start: int, removed: int, inserted: string>>"
 
 
+def _leaves(text: str, count) -> list[tuple[int, int]]:
+    """Length and token count of each stretch between cuts."""
+    cuts = [0]
+    while len(text) - cuts[-1] > LEAF and (cut := CUT.search(text, cuts[-1] + LEAF)):
+        cuts.append(cut.start())
+    cuts.append(len(text))
+    return [(b - a, count(text[a:b])) for a, b in zip(cuts, cuts[1:])]
+
+
 class CountTree:
     """Lengths and token counts of a text's leaves, with their sums: entry 1 is the whole
     text, entry k sums entries 2k and 2k + 1, and the leaves are the second half."""
@@ -32,19 +44,20 @@ class CountTree:
     def __init__(self, lengths: np.ndarray, tokens: np.ndarray) -> None:
         self.lengths, self.tokens, self.leaves = lengths, tokens, len(lengths) // 2
 
+    @classmethod
+    def of(cls, leaves: list[tuple[int, int]]) -> CountTree:
+        """The tree over leaves given by their lengths and token counts."""
+        half = 1 << (len(leaves) - 1).bit_length()
+        sums = np.zeros((2 * half, 2), np.int64)
+        sums[half:half + len(leaves)] = leaves
+        while half > 1:
+            sums[half // 2:half] = sums[half:2 * half:2] + sums[half + 1:2 * half:2]
+            half //= 2
+        return cls(sums[:, 0].copy(), sums[:, 1].copy())
+
     @classmethod
     def build(cls, text: str, count) -> CountTree:
-        cuts = [0]
-        while len(text) - cuts[-1] > LEAF and (cut := CUT.search(text, cuts[-1] + LEAF)):
-            cuts.append(cut.start())
-        cuts.append(len(text))
-        leaves = 1 << (len(cuts) - 2).bit_length()
-        lengths, tokens = np.zeros(2 * leaves, np.int64), np.zeros(2 * leaves, np.int64)
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            lengths[leaves + k], tokens[leaves + k] = b - a, count(text[a:b])
-        for k in range(leaves - 1, 0, -1):
-            lengths[k], tokens[k] = lengths[2 * k] + lengths[2 * k + 1], tokens[2 * k] + tokens[2 * k + 1]
-        return cls(lengths, tokens)
+        return cls.of(_leaves(text, count))
 
     def find(self, place: int) -> tuple[int, int]:
         """The leaf that holds a character, and the leaf's start."""
@@ -79,16 +92,21 @@ class CountTree:
         while stop < len(text) and not CUT.match(new, stop + shift):
             last, at = self.find(stop)
             stop = at + int(self.lengths[self.leaves + last])
+        region = new[begin:stop + shift]
+        if len(region) > GROWN * LEAF and len(cut := _leaves(region, count)) > 1:
+            half = slice(self.leaves, None)
+            old = list(zip(self.lengths[half].tolist(), self.tokens[half].tolist()))
+            tree = CountTree.of([leaf for leaf in old[:first] + cut + old[last + 1:] if leaf[0]])
+            self.lengths, self.tokens, self.leaves = tree.lengths, tree.tokens, tree.leaves
+            return new, len(region)
         for leaf in range(first + 1, last + 1):
             self.put(leaf, 0, 0)
-        region = new[begin:stop + shift]
         self.put(first, len(region), count(region))
         return new, len(region)
 
 
 def _counter(vocabulary: str):
-    encode = encoder(vocabulary).encode_ordinary
-    return lambda text: len(encode(text)) if text else 0
+    return lambda text: len(token_ids(vocabulary, text)) if text else 0
 
 
 def count_tokens(docs: DataFrame, text: str = "text", vocabulary: str | None = None) -> DataFrame:

@@ -76,7 +76,7 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
     conversation by ``place`` puts every call behind those it waits for; it is NULL for calls that
     wait for each other in a cycle and those they delay.
     Dependencies on unknown calls are ignored.  ``record`` has sorted keys and no blanks, and is
-    NULL for invalid calls.  ``status`` is linked, unanswered or unidentified (no conversation or
+    NULL for invalid calls; ``arguments`` and ``result`` hold the texts of every call and its result as they came.  ``status`` is linked, unanswered or unidentified (no conversation or
     call identifier).  Repeated calls stay separate rows with the same result."""
     require(calls, "conv_id", "turn", "call_id", "name", "arguments", "after")
     require(results, "conv_id", "turn", "call_id", "content")
@@ -94,7 +94,7 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
         F.when(F.col("conv").isNull() | F.col("call").isNull(), "unidentified")
         .when(F.col("answer").isNull(), "unanswered").otherwise("linked").alias("status"),
         F.col("answer.turn").alias("result_turn"), (F.size("errors") == 0).alias("valid"), "errors",
-        F.when(F.size("errors") == 0, record).alias("record"))
+        "arguments", F.col("answer.content").alias("result"), F.when(F.size("errors") == 0, record).alias("record"))
 
 
 def chat_records(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping], system: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def chat_records(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Map
 
     ``system``: conv_id, turn, content.  ``status`` of the added rows is repeated (a further result
     of a call), orphan (a result without a call) or system; ``record`` holds their content as
-    canonical JSON.  ``place`` puts system turns at their turn and results at theirs."""
+    canonical JSON, and ``result`` that of results as it came.  ``place`` puts system turns at their turn and results at theirs."""
     require(system, "conv_id", "turn", "content")
     linked = linked_tool_calls(calls, results, schemas)
     given = results.select("conv_id", "call_id", "turn", "content")
@@ -118,7 +118,8 @@ def chat_records(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Map
              .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n"))))
     result = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result")))
     turns = system.select("conv_id", F.lit(None).cast("string").alias("call_id"), "turn", F.lit("system").alias("status"),
+                          F.lit(None).cast("string").alias("result"),
                           F.to_json(F.struct("content", F.lit("system").alias("role"))).alias("record"))
-    added = spare.select("conv_id", "call_id", "turn", "status", result.alias("record")).unionByName(turns)
+    added = spare.select("conv_id", "call_id", "turn", "status", F.col("content").alias("result"), result.alias("record")).unionByName(turns)
     place = F.struct(F.coalesce("turn", F.lit(0)).cast("long").alias("turn"), F.lit(0).alias("step"))
     return linked.unionByName(added.withColumn("place", place), allowMissingColumns=True)
