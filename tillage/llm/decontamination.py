@@ -17,8 +17,8 @@ from tillage.llm.storage import stored
 from tillage.sources.tables import read_table
 
 WINDOW = 10
-#: Up to so many windows (about 200 bytes each) are sent to every task; more are joined by shuffles.
-MOST_SENT = 100_000
+#: Tables of up to so many bytes are sent to every task; larger ones are joined by shuffles.
+MOST_SENT = 32 << 20
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -29,44 +29,54 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(text, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
 
 
+def _fits(table: DataFrame, text: Column) -> bool:
+    """True if a table is small enough to be sent; ``text`` is nearly all of its content."""
+    return (table.agg(F.sum(F.octet_length(text) + 64)).first()[0] or 0) <= MOST_SENT
+
+
 def _windows(items: DataFrame, id: str, text: str) -> DataFrame:
-    """Distinct windows of all items: ``window`` (words) and the ``items`` that have it."""
-    cut = items.select(F.col(id).alias("item"), plain_words(F.col(text)).alias("words")).where(F.size("words") > 0)
+    """Distinct windows of all items: ``window`` (words), the ``items`` that have it and ``named``,
+    a digest of these, so that places where windows occur need not carry whole lists."""
+    cut = items.select(F.col(id).cast("string").alias("item"), plain_words(F.col(text)).alias("words")).where(F.size("words") > 0)
     length = F.least(F.lit(WINDOW), F.size("words"))
     starts = F.sequence(F.lit(1), F.size("words") - length + 1)
     return (cut.select("item", F.explode(F.transform(starts, lambda s: F.slice("words", s, length))).alias("window"))
-            .groupBy("window").agg(F.collect_set("item").alias("items")))
+            .groupBy("window").agg(F.sort_array(F.collect_set("item")).alias("items"))
+            .withColumn("named", F.md5(F.to_json("items"))))
 
 
 def _with_prefix(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """Each window with its rarest word (``token``) and that word's ``offset``; windows
     with a word that no document has are left out, as they can't occur."""
-    tokens = windows.select("window", "items", F.posexplode("window").alias("offset", "token"))
+    tokens = windows.select("window", "named", F.posexplode("window").alias("offset", "token"))
     vocabulary = stored(tokens.select("token").distinct())
-    counts = docs.select(F.explode("words").alias("token")).join(vocabulary, "token").groupBy("token").count()
+    used = docs.select(F.explode("words").alias("token"))
+    if _fits(vocabulary, F.col("token")):
+        counts = used.join(F.broadcast(vocabulary), "token").groupBy("token").count()
+    else:  # common words are counted before they are brought together
+        counts = used.groupBy("token").count().join(vocabulary, "token")
     rank = F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token", "offset")
-    return (tokens.join(counts, "token", "left").groupBy("window")
-            .agg(F.min(rank).alias("rarest"), F.first("items").alias("items"))
-            .where("rarest.n > 0").select("window", "items", "rarest.token", "rarest.offset"))
+    return (tokens.join(counts, "token", "left").groupBy("window", "named").agg(F.min(rank).alias("rarest"))
+            .where("rarest.n > 0").select("window", "named", "rarest.token", "rarest.offset"))
 
 
 def _occurrences(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Every place where a window occurs: (``doc``, ``start``, ``length``, ``items``)."""
+    """Every place where a window occurs: (``doc``, ``start``, ``length``, ``named``)."""
     start = F.col("place") - F.col("offset")
-    found = [F.col("doc"), start.alias("start"), F.size("window").alias("length"), F.col("items")]
+    found = [F.col("doc"), start.alias("start"), F.size("window").alias("length"), F.col("named")]
 
     def same(start: Column) -> Column:
         fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
         return fits & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
 
-    if prefixes.count() <= MOST_SENT:
+    if _fits(prefixes, F.concat_ws(" ", "window")):
         places = docs.select("doc", "words", F.posexplode("words").alias("place", "token"))
         return places.join(F.broadcast(prefixes), "token").where(same(start)).select(*found)
     places = docs.select("doc", F.posexplode("words").alias("place", "token"))
     candidates = places.join(prefixes, "token").where(start >= 0).select(
-        "doc", start.alias("start"), "window", "items")
+        "doc", start.alias("start"), "window", "named")
     return candidates.join(docs, "doc").where(same(F.col("start"))).select(
-        "doc", "start", F.size("window").alias("length"), "items")
+        "doc", "start", F.size("window").alias("length"), "named")
 
 
 def contamination(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text",
@@ -83,13 +93,15 @@ def contamination(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: s
     # Rows that share an id are told apart by their texts; equal rows have equal results.
     key = F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text"))
     plain = docs.select(key.alias("doc"), plain_words(F.col(text)).alias("words"))
-    prefixes = stored(_with_prefix(_windows(items, item_id, item_text), plain))
+    windows = stored(_windows(items, item_id, item_text))
+    prefixes = stored(_with_prefix(windows, plain))
     found = stored(_occurrences(plain, prefixes))
 
     hit = (found.select("doc", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("place"))
            .distinct().groupBy("doc").agg(F.count("*").alias("n_hit")))
-    named = found.select("doc", F.explode("items").alias("item")).groupBy("doc").agg(
-        F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
+    lists = windows.select("named", "items").distinct()
+    named = found.select("doc", "named").distinct().join(lists, "named").select("doc", F.explode("items").alias("item")).groupBy("doc").agg(
+        F.sort_array(F.collect_set("item")).alias("items"))
     results = hit.join(named, "doc", "left")
 
     rows = docs.select(key.alias("doc"), F.struct("*").alias("row"),
