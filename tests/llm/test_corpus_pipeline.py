@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from corpus_pipeline import STAGES
 
 
@@ -27,3 +29,26 @@ def test_stages_keep_and_drop(spark, tmp_path):
     assert all(r.n_chars == len(r.text) for r in kept[2].values())
     pieces = STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert {r.doc_id for r in pieces} == {1, 5, 6, 9} and all(r.length <= 2048 for r in pieces)
+
+
+#: Names that the operators give to columns of their own.
+CLASHING = ["n_words", "failures", "component_id", "fingerprint", "n_removed", "n_hit", "items", "contaminated", "doc", "row", "spare"]
+
+
+@pytest.mark.parametrize("number", range(len(STAGES)))
+def test_odd_tables(spark, tmp_path, number):
+    """Clashing columns keep their values, repeated rows stay together, and an empty table stays empty."""
+    rows = [(1, text(1), "en", "s", 0), (1, text(1), "en", "s", 0), (2, text(2) + " x" * 3, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for k, name in enumerate(CLASHING):
+        docs = docs.selectExpr("*", f"doc_id * 100 + {k} as {name}")
+    spark.createDataFrame([(1, "not there")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    stage = STAGES[number][1]
+    got = stage(spark, docs, str(tmp_path))
+    assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
+    if number == len(STAGES) - 1:
+        assert sorted(r.doc_id for r in got.collect() if r.piece == 0) == [1, 1, 2]
+        return
+    assert got.dtypes == docs.dtypes
+    got = sorted(got.drop("n_chars").collect())
+    assert got == sorted(docs.drop("n_chars").collect())
