@@ -20,8 +20,10 @@ def test_loser_tree_merges_sorted_runs(runs):
     assert list(archives.merge_runs(readers)) == sorted((c for run in lists for c in run), key=archives._order)
 
 
-@pytest.mark.parametrize("ranges", [1, 7])
-def test_round_trip(spark, monkeypatch, ranges):
+@pytest.mark.parametrize("ranges, least", [(1, 100), (7, 100), (7, 3), (7, 0.01)])
+def test_round_trip(spark, monkeypatch, ranges, least):
+    """With all runs merged first, with groups of them, and without."""
+    monkeypatch.setattr(archives, "LEAST_LINES", least)
     monkeypatch.setattr(archives, "BLOCK_LINES", 5)
     monkeypatch.setattr(archives, "FILE_BYTES", 3000)
     rng = random.Random(2)

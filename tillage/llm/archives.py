@@ -33,6 +33,8 @@ from tillage.sources.tables import read_table
 LEAST_REVISIT_BYTES = 100
 FILE_BYTES = 256 << 20
 BLOCK_LINES = 1000
+#: Blocks cut by range have this many lines on average, or more.
+LEAST_LINES = 100
 
 CAPTURE = ("url_key string, captured_at string, page_id long, url string, record_type string, refers_to long, "
            "payload_bytes long, payload_digest string, file string, offset long, length long")
@@ -199,42 +201,116 @@ def _table(captures: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _KINDS)], _NAMES)
 
 
+def _packed(captures: list[tuple], compression: str | None = None) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _table([]).schema, options=pa.ipc.IpcWriteOptions(compression=compression)) as out:
+        out.write_batch(_table(captures))
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> list[tuple]:
+    return [tuple(r.values()) for r in pa.ipc.open_stream(data).read_all().to_pylist()]
+
+
+def _delivered(blocks: DataFrame, parts: int) -> DataFrame:
+    """Blocks (``part``, ``run``, ``block``, ``first``, ``lines``) of each part in one task, each while the
+    block ahead of it in its run is in use."""
+    own = Window.partitionBy("part", "run")
+    heads = (blocks.withColumn("ahead", F.lag("first").over(own.orderBy("block")))
+             .withColumn("blocks", F.count("*").over(own)))
+    return heads.repartition(parts, "part").sortWithinPartitions("part", F.asc_nulls_first("ahead"), "run", "block")
+
+
+def _merged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, int, list[tuple]]]:
+    """The captures of each part of :func:`_delivered` blocks in order: (part, place of the first, up to ``size`` captures)."""
+    rows = (r for batch in batches for r in batch.to_pylist())
+    row = next(rows, None)
+    while row is not None:
+        part, opening = row["part"], []
+        waiting: dict[str, deque] = defaultdict(deque)
+        left: dict[str, int] = {}
+        while row is not None and row["part"] == part and row["ahead"] is None:  # the first block of every run
+            opening.append(row["run"])
+            waiting[row["run"]].append(row["lines"])
+            left[row["run"]] = row["blocks"]
+            row = next(rows, None)
+
+        def reader(run: str) -> Callable[[], tuple | None]:
+            block: deque = deque()
+
+            def take() -> tuple | None:
+                nonlocal row
+                if not block:
+                    if not left[run]:
+                        return None
+                    while not waiting[run]:
+                        waiting[row["run"]].append(row["lines"])
+                        row = next(rows, None)
+                    left[run] -= 1
+                    block.extend(_unpacked(waiting[run].popleft()))
+                return block.popleft()
+
+            return take
+
+        out, place = [], 0
+        for capture in merge_runs([reader(run) for run in opening]):
+            out.append(capture)
+            if len(out) == size:
+                yield part, place, out
+                place, out = place + len(out), []
+        if out:
+            yield part, place, out
+
+
+def _first(block: list[tuple]) -> str:
+    return "\x00".join(map(str, block[0][:2]))
+
+
 def capture_history(files: DataFrame, ranges: int) -> DataFrame:
     """The captures of all archives (``file``) in one order: by ``part``, then ``place``.
 
     ``part`` numbers ranges of (URL key, time, page), about ``ranges`` of them, cut at keys
-    sampled from the runs; a URL with very many captures spreads over several."""
+    sampled from the runs; a URL with very many captures spreads over several.  Where the runs of
+    single files are too short to be cut into so many ranges, groups of runs are merged
+    first, so the number of blocks grows with the captures only."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("file").to_pylist():
                 run = _captures(path)
-                blocks = [run[i:i + BLOCK_LINES] for i in range(0, len(run), BLOCK_LINES)]
-                for number, block in enumerate(blocks):
-                    sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, _table([]).schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as w:
-                        w.write_batch(_table(block))
-                    yield pa.RecordBatch.from_pydict({"run": [path], "block": [number], "lines": [sink.getvalue().to_pybytes()]})
-
-    def lines(data: bytes) -> list[tuple]:
-        return [tuple(r.values()) for r in pa.ipc.open_stream(data).read_all().to_pylist()]
-
-    runs = stored(files.repartition(max(1, files.count()), "file").mapInArrow(index, "run string, block long, lines binary"))
-    total = runs.count()
+                for number, start in enumerate(range(0, len(run), BLOCK_LINES)):
+                    block = run[start:start + BLOCK_LINES]
+                    yield pa.RecordBatch.from_pydict({"run": [path], "block": [number], "first": [_first(block)],
+                                                      "n": [len(block)], "lines": [_packed(block, "zstd")]})
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The merged run of each group, in blocks."""
+        for part, place, block in _merged(batches, BLOCK_LINES):
+            yield pa.RecordBatch.from_pydict({"run": [f"group {part}"], "block": [place // BLOCK_LINES], "first": [_first(block)],
+                                              "n": [len(block)], "lines": [_packed(block, "zstd")]})
+
+    kinds = "run string, block long, first string, n long, lines binary"
+    number = files.count()
+    runs = stored(files.repartition(max(1, number), "file").mapInArrow(index, kinds))
+    total, captures = runs.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    groups = max(1, int(captures / (LEAST_LINES * ranges)))
+    if groups < number:
+        grouped = runs.drop("n").withColumn("part", F.pmod(F.xxhash64("run"), F.lit(groups)).cast("int"))
+        runs = stored(_delivered(grouped, groups).mapInArrow(join, kinds))
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A few keys per block, about ten per range from all blocks together."""
         each = max(1, min(BLOCK_LINES, 10 * ranges // max(total, 1)))
         for batch in batches:
             for data in batch.column("lines").to_pylist():
-                block = lines(data)
+                block = _unpacked(data)
                 picked = [block[len(block) * i // each] for i in range(each)]
                 yield pa.RecordBatch.from_pydict({"a": [c[0] for c in picked], "b": [c[1] for c in picked],
                                                   "c": pa.array([c[2] for c in picked], pa.int64())})
 
     share = min(1.0, 10 * ranges / max(total, 1))
     keys = sorted((r.a, r.b, r.c is not None, r.c or 0) for r in
-                  runs.sample(share, seed=1).mapInArrow(marks, "a string, b string, c long").collect())
+                  runs.sample(share, seed=1).select("lines").mapInArrow(marks, "a string, b string, c long").collect())
     cuts = sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,66 +318,20 @@ def capture_history(files: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             for run, number, data in zip(*(batch.column(c).to_pylist() for c in ("run", "block", "lines"))):
                 parts = defaultdict(list)
-                for capture in lines(data):
+                for capture in _unpacked(data):
                     parts[bisect_right(cuts, _order(capture)[:4])].append(capture)
                 for part, block in parts.items():
-                    sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, _table([]).schema) as w:
-                        w.write_batch(_table(block))
-                    yield pa.RecordBatch.from_pydict({
-                        "part": pa.array([part], pa.int32()), "run": [run], "block": [number],
-                        "first": ["\x00".join(map(str, block[0][:2]))], "lines": [sink.getvalue().to_pybytes()]})
+                    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "run": [run], "block": [number],
+                                                      "first": [_first(block)], "lines": [_packed(block)]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for batch in batches for r in batch.to_pylist())
-        row = next(rows, None)
-        while row is not None:
-            part, opening = row["part"], []
-            waiting: dict[str, deque] = defaultdict(deque)
-            left: dict[str, int] = {}
-            while row is not None and row["part"] == part and row["ahead"] is None:  # the first block of every run
-                opening.append(row["run"])
-                waiting[row["run"]].append(row["lines"])
-                left[row["run"]] = row["blocks"]
-                row = next(rows, None)
-
-            def reader(run: str) -> Callable[[], tuple | None]:
-                block: deque = deque()
-
-                def take() -> tuple | None:
-                    nonlocal row
-                    if not block:
-                        if not left[run]:
-                            return None
-                        while not waiting[run]:
-                            waiting[row["run"]].append(row["lines"])
-                            row = next(rows, None)
-                        left[run] -= 1
-                        block.extend(lines(waiting[run].popleft()))
-                    return block.popleft()
-
-                return take
-
-            out, place = [], 0
-            for capture in merge_runs([reader(run) for run in opening]):
-                out.append(capture)
-                if len(out) == 10_000:
-                    yield numbered(out, part, place)
-                    place, out = place + len(out), []
-            if out:
-                yield numbered(out, part, place)
-
-    def numbered(captures: list[tuple], part: int, place: int) -> pa.RecordBatch:
-        table = _table(captures)
-        more = [pa.array([part] * len(captures), pa.int32()), pa.array(range(place, place + len(captures)), pa.int64())]
-        return pa.RecordBatch.from_arrays([*table.columns, *more], [*_NAMES, "part", "place"])
-
-    blocks = stored(runs.mapInArrow(split, "part int, run string, block long, first string, lines binary"))
-    own = Window.partitionBy("part", "run")
-    heads = (blocks.withColumn("ahead", F.lag("first").over(own.orderBy("block")))
-             .withColumn("blocks", F.count("*").over(own)))
-    return (heads.repartition(max(1, len(cuts) + 1), "part").sortWithinPartitions("part", F.asc_nulls_first("ahead"), "run", "block")
-            .mapInArrow(merge, f"{CAPTURE}, part int, place long"))
+        for part, place, captures in _merged(batches, 10_000):
+            more = [pa.array([part] * len(captures), pa.int32()), pa.array(range(place, place + len(captures)), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*_table(captures).columns, *more], [*_NAMES, "part", "place"])
+
+    blocks = stored(runs.select("run", "block", "lines").mapInArrow(
+        split, "part int, run string, block long, first string, lines binary"))
+    return _delivered(blocks, len(cuts) + 1).mapInArrow(merge, f"{CAPTURE}, part int, place long")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
