@@ -7,10 +7,10 @@ day.  The state is one row per calendar day, so it is bounded by the calendar,
 not by the data volume.
 
 Exactly-once across stops and restarts: offsets and the per-day state live in
-the checkpoint folder, and every micro-batch rewrites the complete daily table
-(``complete`` output mode, idempotent overwrite in ``foreachBatch``), so a
-replayed batch after a crash writes the same table again instead of adding
-counts twice.
+the checkpoint folder, and every micro-batch publishes the complete daily table
+(``complete`` output mode) as a new version, so a batch replayed after a crash
+writes the same table again instead of adding counts twice.  Read the output with
+:func:`tillage.streaming.published.published`.
 """
 
 from __future__ import annotations
@@ -21,15 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillage.functions import parse
 from tillage.session import fresh_path
+from tillage.streaming.published import exists, published, publisher, versions
 
 FLIGHT_COLUMNS = "arriving_or_departing_flag string, actual_date_time string"
 PARKING_COLUMNS = "ENTRY_DATE_TIME string, EXIT_DATE_TIME string"
 
 
-def _overwrite(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-    return write
+def _start(counts: DataFrame, checkpoint: str, output: str, available_now: bool) -> StreamingQuery:
+    spark = counts.sparkSession
+    if versions(spark, output) and not exists(spark, checkpoint):
+        raise ValueError(f"{output} belongs to another checkpoint")
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publisher(output))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
 def flights_daily_counts(rows: DataFrame) -> DataFrame:
@@ -56,15 +59,11 @@ def parking_daily_counts(rows: DataFrame) -> DataFrame:
 
 def start_flights_daily(spark: SparkSession, source: str, checkpoint: str, output: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the flights stream; ``output`` always holds the complete daily table."""
+    """Start the flights stream; ``output`` always holds a complete daily table."""
     reader = spark.readStream.schema(FLIGHT_COLUMNS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = flights_daily_counts(reader.parquet(source))
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_overwrite(output))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(flights_daily_counts(reader.parquet(source)), checkpoint, output, available_now)
 
 
 def start_parking_net_flow(spark: SparkSession, source: str, checkpoint: str, output: str,
@@ -76,10 +75,7 @@ def start_parking_net_flow(spark: SparkSession, source: str, checkpoint: str, ou
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     counts = parking_daily_counts(reader.parquet(source)).withColumn(
         "net_flow", F.when((F.col("entries") > 0) & (F.col("exits") > 0), F.col("entries") - F.col("exits")))
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_overwrite(output))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(counts, checkpoint, output, available_now)
 
 
 def flights_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +84,7 @@ def flights_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_path(spark, "flights-daily-stream")
     q = start_flights_daily(spark, f"{folder.rstrip('/')}/flights*.parquet", f"{root}/checkpoint", f"{root}/daily")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/daily").select("day", "flights", "arrivals", "departures")
+    return published(spark, f"{root}/daily").select("day", "flights", "arrivals", "departures")
 
 
 def parking_net_flow_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,4 +94,4 @@ def parking_net_flow_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = start_parking_net_flow(spark, f"{folder.rstrip('/')}/parking_fy*.parquet",
                                f"{root}/checkpoint", f"{root}/daily")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/daily").select("day", "entries", "exits", "net_flow")
+    return published(spark, f"{root}/daily").select("day", "entries", "exits", "net_flow")
