@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of, spark_rows
 from tests.conftest import data_dir, duck_views
-from tillage.plans import airport, airport_sql, houses, houses_sql, search, search_sql
+from tillage.plans import airport, airport_sql, houses, houses_sql, parking, search, search_sql
 from tillage.streaming import daily_flow
 
 CASES = {
@@ -89,6 +89,9 @@ CASES = {
     "acf": (search.acf, search_sql.AUTOCORRELATION_SQL),
     "ar_fit": (search.ar_fit, search_sql.AR_FITS_SQL),
     "pacf": (search.pacf, search_sql.PARTIAL_AUTOCORRELATION_SQL),
+    "parking_bookings_current": (parking.parking_bookings_current, airport_sql.CURRENT_BOOKINGS_SQL),
+    "parking_revenue_daily": (parking.parking_revenue_daily, airport_sql.DAILY_PARKING_REVENUE_SQL),
+    "search_season_start": (search.search_season_start, search_sql.SEASON_STARTS_SQL),
     "search_series_summary": (search.search_series_summary, search_sql.SERIES_SUMMARY_SQL),
 }
 

@@ -148,3 +148,44 @@ def ar_fit(moments: DataFrame, key: str, orders=AR_ORDERS) -> DataFrame:
     return moments.select(*cols).mapInPandas(
         run, f"{key} {key_type}, p int, const double, phi1 double, phi2 double, phi3 double, "
              f"mean double, sigma2 double")
+
+
+def _fit_rows(x: np.ndarray, p: int) -> dict | None:
+    """The AR(p) fit of one series, as :func:`ar_fit` gives it."""
+    d = x - x.mean() if len(x) else x
+    rows = np.column_stack([np.ones(max(len(d) - p, 0)), *[d[p - k:len(d) - k] for k in range(p + 1)]]) if len(d) > p else None
+    return _solve_ar(len(x), float(x.mean()), (rows.T @ rows).ravel(), p) if rows is not None else None
+
+
+def _ahead(x: np.ndarray, fit: dict, steps: int) -> np.ndarray:
+    """The values after ``x``, forecast one after another."""
+    values = x.tolist()
+    for _ in range(steps):
+        values.append(fit["const"] + sum(phi * values[-k] for k, phi in enumerate(fit["phi"], 1)))
+    return np.array(values[len(x):])
+
+
+def forecast(series: DataFrame, key: str, time: str, value: str, steps: int = 28, orders=AR_ORDERS) -> DataFrame:
+    """Per key and day of the ``steps`` days after its last: ``p``, ``rmse`` and ``forecast``.
+
+    The order is the one whose forecasts of the last ``steps`` values, from a fit on those
+    before, have the smaller root mean squared error (``rmse``); it is then fitted on all
+    values.  A task holds one series, at most a value per day.  Series without a fit, in
+    either step, give no rows."""
+    kind = series.schema[key].dataType.simpleString()
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(time)
+        x = rows[value].to_numpy(float)
+        known, held = x[:-steps], x[-steps:]
+        trials = [(float(np.sqrt(np.mean((_ahead(known, fit, steps) - held) ** 2))), p)
+                  for p in orders if len(known) and (fit := _fit_rows(known, p))]
+        fit = _fit_rows(x, min(trials)[1]) if trials else None
+        if not fit:
+            return pd.DataFrame(columns=[key, time, "p", "rmse", "forecast"])
+        days = pd.date_range(pd.Timestamp(rows[time].iloc[-1]) + pd.Timedelta(days=1), periods=steps).date
+        return pd.DataFrame({key: rows[key].iloc[0], time: days, "p": min(trials)[1], "rmse": min(trials)[0],
+                             "forecast": _ahead(x, fit, steps)})
+
+    return series.select(key, time, value).groupBy(key).applyInPandas(
+        run, f"{key} {kind}, {time} date, p int, rmse double, forecast double")

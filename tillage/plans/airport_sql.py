@@ -109,6 +109,25 @@ FROM (SELECT *, NULL::VARCHAR AS booking_channel, 'fy13' AS source FROM parking_
                        EXIT_DATE_TIME, ENTRY_DATE_TIME_1, BOOKING_DATE_TIME, GROSS_PRICE, NET_PRICE,
                        BOOKING_TYPE, TRUEFALS_CANCELLED, BOOKING_CHANNEL, 'fy15' FROM parking_fy15) u"""
 
+_BOOKED = f"""*, coalesce(
+    CASE WHEN regexp_full_match(booking_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN try_strptime(booking_date, '%Y-%m-%d %H:%M:%S') END, {_TS.format(c='booking_date')}) AS booked_at"""
+
+# Of each reference: the latest extract, then the latest booking time, then the greatest row.
+CURRENT_BOOKINGS_SQL = f"""
+SELECT * EXCLUDE (place) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ref ORDER BY source DESC, booked_at DESC NULLS LAST, {", ".join(
+      f'"{c}" DESC NULLS LAST' for c in ("op_type", "summary", "in", "out", "in1", "booking_date", "gross_price", "net_price",
+                                         "booking_type", "cancelled", "booking_channel"))}) AS place
+  FROM (SELECT {_BOOKED} FROM ({PARKING_BOOKINGS_SQL}) b) t WHERE ref IS NOT NULL) r WHERE place = 1"""
+
+DAILY_PARKING_REVENUE_SQL = f"""
+SELECT summary AS car_park, CAST(day AS DATE) AS day, count(*) AS stays, sum(share) AS revenue
+FROM (SELECT summary, net_price / ("out" - "in" + 1) AS share, unnest(generate_series("in", "out", INTERVAL 1 DAY)) AS day
+      FROM ({CURRENT_BOOKINGS_SQL}) c
+      WHERE "out" >= "in" AND net_price IS NOT NULL AND upper(coalesce(cancelled, '')) <> 'TRUE') d
+GROUP BY ALL"""
+
 # Training rows of the model table: complete days outside the validation split.
 TRAINING_DAYS = f"""{DAILY_ACTIVITY},
 train AS (SELECT * FROM activity WHERE cars IS NOT NULL AND arrivals IS NOT NULL AND departures IS NOT NULL

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillage.functions import parse
@@ -149,3 +149,24 @@ def search_series_summary(spark: SparkSession, folder: str) -> DataFrame:
     base = moments.select(KEY, F.col("n").alias("days"), "mean", lift.alias("weekend_lift"))
     return base.join(r1, KEY, "left").join(ar, KEY, "left").select(
         KEY, "days", "mean", "weekend_lift", "acf1", "const", "phi1", "phi2")
+
+
+def search_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Interest in the four weeks after each series' end, by the autoregressive order that
+    forecast its last four weeks better."""
+    return timeseries.forecast(series_values(search(spark, folder)), KEY, "day", "queries")
+
+
+def search_season_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series and season (from 1 July): its peak, and the day from which on interest stays
+    at half the peak or more until then.  Interest is the mean of the seven days to date."""
+    week = Window.partitionBy(KEY).orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    levels = series_values(search(spark, folder)).select(
+        KEY, "day", F.avg("queries").over(week).alias("level"), F.year(F.add_months("day", -6)).alias("season"))
+    season = Window.partitionBy(KEY, "season")
+    peaks = levels.withColumn("peak", F.max("level").over(season)).withColumn(
+        "peak_day", F.min(F.when(F.col("level") == F.col("peak"), F.col("day"))).over(season))
+    low = F.when((F.col("day") < F.col("peak_day")) & (F.col("level") < F.col("peak") / 2), F.col("day"))
+    return (peaks.withColumn("low_day", F.max(low).over(season)).groupBy(KEY, "season").agg(
+        F.count(F.lit(1)).alias("days"), F.first("peak").alias("peak"), F.first("peak_day").alias("peak_day"),
+        F.min(F.when(F.col("low_day").isNull() | (F.col("day") > F.col("low_day")), F.col("day"))).alias("start_day")))

@@ -127,3 +127,15 @@ dl(country, k, kmax, rl, phi, pkk) AS (
 SELECT country, 0 AS lag, 1.0 AS pacf, 0.0 AS band FROM r
 UNION ALL
 SELECT dl.country, CAST(k AS INTEGER), pkk, 1.96 / sqrt(n.n) FROM dl JOIN n USING (country)"""
+
+SEASON_STARTS_SQL = f"""WITH {SERIES},
+l AS (SELECT country, day, year(day) - CAST(month(day) < 7 AS INTEGER) AS season,
+             avg(queries) OVER (PARTITION BY country ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS level
+      FROM series),
+p AS (SELECT country, season, count(*) AS days, max(level) AS peak FROM l GROUP BY ALL),
+d AS (SELECT p.*, (SELECT min(day) FROM l WHERE l.country = p.country AND l.season = p.season AND l.level = p.peak) AS peak_day FROM p)
+SELECT country, CAST(season AS INTEGER) AS season, days, peak, peak_day,
+       (SELECT min(a.day) FROM l a WHERE a.country = d.country AND a.season = d.season AND a.day <= peak_day AND NOT EXISTS (
+          SELECT 1 FROM l b WHERE b.country = d.country AND b.season = d.season AND b.day BETWEEN a.day AND peak_day
+                              AND b.level < peak / 2)) AS start_day
+FROM d"""
