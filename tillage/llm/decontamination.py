@@ -52,7 +52,7 @@ def _with_prefix(windows: DataFrame, docs: DataFrame) -> DataFrame:
     vocabulary = stored(tokens.select("token").distinct())
     used = docs.select(F.explode("words").alias("token"))
     if _fits(vocabulary, F.col("token")):
-        counts = used.join(F.broadcast(vocabulary), "token").groupBy("token").count()
+        counts = F.broadcast(used.join(F.broadcast(vocabulary), "token").groupBy("token").count())
     else:  # common words are counted before they are brought together
         counts = used.groupBy("token").count().join(vocabulary, "token")
     rank = F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token", "offset")
