@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from tillage.functions import parse, text
+from tillage.functions.parse import to_whole
 from tillage.operators import cleaning, similarity
 
 
@@ -141,3 +142,10 @@ def test_replace_values_matches_a_dictionary_lookup(spark, values, mapping):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, v string")
     got = [r.v for r in cleaning.replace_values(df, "v", mapping).orderBy("k").collect()]
     assert got == [mapping.get(v, v) if v is not None else None for v in values]
+
+
+def test_whole_numbers_are_read_exactly(spark):
+    want = {"3": 3, "3.0": 3, " -7. ": -7, "3e2": 300, ".0": 0, "9223372036854775807": 2**63 - 1, "9223372036854775807.0": 2**63 - 1,
+            "9223372036854775808": None, "3.5": None, "1e30": None, "3.00000000000000000001": None, "three": None, "": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in want], "t string").select("t", to_whole("t").alias("n")).collect()
+    assert {r.t: r.n for r in rows} == want

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # A decimal number in plain or exponent notation, optional sign.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 # The characters such a number can start with.
 NUMBER_STARTS = list("0123456789+-.")
 
@@ -42,18 +43,20 @@ def to_number(c) -> Column:
     return F.when(first.isin(*NUMBER_STARTS) & t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def given(c, missing=("", "NA", "n/a")) -> Column:
-    """Trimmed text, NULL where it stands for a missing value."""
-    t = strip(c)
-    return F.when(~t.isin(*missing), t)
+def is_given(c, missing=("", "NA", "n/a")) -> Column:
+    """True for text that, trimmed, doesn't stand for a missing value."""
+    return F.coalesce(~strip(c).isin(*missing), F.lit(False))
 
 
 def to_whole(c) -> Column:
-    """A decimal number without fraction (``3``, ``3.0``) as a bigint; other text,
+    """A decimal number without fraction (``3``, ``3.0``, ``3e2``) as a bigint; other text,
     numbers out of range and NULL give NULL."""
     t = strip(c)
-    exact = F.when(to_number(t).isNotNull(), t.try_cast("decimal(38,10)"))
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    digits = F.when(t.rlike(WHOLE_PATTERN), F.substring_index(t, ".", 1).try_cast("bigint"))
+    number = to_number(c)
+    # Doubles hold no long fractions, so they decide only where the text has an exponent, or for ".0".
+    other = F.when((number == F.rint(number)) & (t.rlike("[eE]") | (number == 0)), number.try_cast("bigint"))
+    return F.coalesce(digits, other)
 
 
 def midnight_date(c) -> Column:

@@ -105,6 +105,7 @@ def house_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     peers = ["town", "property_type"]
     rows = with_corrected_towns(sales.where("price > 0 and town is not null"), found).select(
         "_c0", F.col("town_corrected").alias("town"), "property_type", "price", F.log("price").alias("x"))
+    rows = written(rows, fresh_path(spark, "priced-houses"))  # read by every pass for the medians
     typical = _medians(rows, "x", peers)
     apart = rows.join(typical, peers).withColumn("apart", F.abs(F.col("x") - F.col("median")))
     spread = _medians(apart, "apart", peers).select(*peers, F.col("median").alias("mad")).where("mad > 0")
