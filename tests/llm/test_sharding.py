@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillage.llm.sharding import interleaved_shards
 
@@ -50,3 +51,22 @@ def test_small_tables(spark):
     assert interleaved_shards(make(spark, []), 4).count() == 0
     out = interleaved_shards(make(spark, [(1, "a", "x", None)]), 4).collect()
     assert [(r.shard, r.slot) for r in out] == [(0, 0)]
+
+
+@pytest.mark.parametrize("shards, seed", [(4, 0), (7, 3)])
+def test_shards_equal_a_plain_interleaving(spark, shards, seed):
+    """The same hashes, ranked, sorted and cut in plain Python."""
+    docs = make(spark, [(i, None if i % 11 == 0 else "big" if i % 3 else f"s{i % 7}", "x", None) for i in range(500)])
+    hashed = docs.select("doc_id", "source", F.xxhash64(F.lit(seed), "doc_id").alias("u"),
+                         F.xxhash64(F.lit(seed), F.struct("source")).alias("own")).collect()
+    sources = {}
+    for r in sorted(hashed, key=lambda r: (r.u % 22, r.u)):  # 22 buckets: the root of 500
+        sources.setdefault(r.source, []).append(r)
+    line = sorted(((k + r.own % 2**30 / 2**30) / len(rows), r.u, r.doc_id) for rows in sources.values() for k, r in enumerate(rows))
+    want, sizes = {}, Counter()
+    for place, (_, _, doc) in enumerate(line):
+        shard = place * shards // len(line)
+        want[doc] = (shard, sizes[shard])
+        sizes[shard] += 1
+    got = interleaved_shards(docs.repartition(5), shards, seed=seed).collect()
+    assert {r.doc_id: (r.shard, r.slot) for r in got} == want
